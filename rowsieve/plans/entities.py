@@ -44,6 +44,7 @@ from rowsieve.schemas import (
     ORDERS,
     TableDef,
 )
+from rowsieve.session import ensure_checkpoint_dir
 from rowsieve.settings import DEFAULT_SETTINGS, EtlSettings
 from rowsieve.sources.landing import Landing, scan_customers, scan_order_items, scan_order_lines
 
@@ -136,6 +137,11 @@ def tag_customers(records: DataFrame, settings: EtlSettings = DEFAULT_SETTINGS)
     """
     typed = type_customers(records).withColumn("_row_id", F.monotonically_increasing_id())
     typed = typed.withColumn("_row_reason", first_failure(customer_row_rules(settings)))
+    # The row ids are fixed once by a reliable checkpoint: the winner search and
+    # the join back must see the same id for each row, also if the input was
+    # shuffled upstream or a lost partition has to be recomputed.
+    ensure_checkpoint_dir(records.sparkSession)
+    typed = typed.checkpoint(eager=True)
     order = [
         F.col("signup_date"),
         F.col("customer_id").isNull(),

@@ -26,6 +26,15 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure the SparkContext checkpoints into ``spark.checkpoint.dir``."""
+    folder = checkpoint_dir(spark)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not jdir.isDefined():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
