@@ -34,10 +34,20 @@ _YMD_PATTERN = "yyyy/M/d[ H:m[:s][.SSSSSSSSS]]"
 _MDY_PATTERN = "M/d/yyyy[ H:m[:s][.SSSSSSSSS]]"
 
 
+def decimal_from_stripped(s: Column) -> Column:
+    """Already stripped numeric text as ``decimal(38,18)``; NULL when not numeric or >= 1e20."""
+    return F.when(s.rlike(NUMERIC_TEXT), s.try_cast(WIDE_DECIMAL))
+
+
 def parse_decimal(c) -> Column:
     """Stripped numeric text as ``decimal(38,18)``; NULL when not numeric or >= 1e20."""
-    s = strip(c)
-    return F.when(s.rlike(NUMERIC_TEXT), s.try_cast(WIDE_DECIMAL))
+    return decimal_from_stripped(strip(c))
+
+
+def whole_from_decimal(d: Column, data_type: str = "bigint") -> Column:
+    """A decimal that is a whole number, as an integer type; NULL otherwise or
+    when out of the type's range."""
+    return F.when(d == F.floor(d), d.try_cast(data_type))
 
 
 def parse_whole(c, data_type: str = "bigint") -> Column:
@@ -45,8 +55,7 @@ def parse_whole(c, data_type: str = "bigint") -> Column:
 
     A fraction, a non-numeric value or a value outside the type's range gives NULL.
     """
-    d = parse_decimal(c)
-    return F.when(d == F.floor(d), d.try_cast(data_type))
+    return whole_from_decimal(parse_decimal(c), data_type)
 
 
 def truncate_to_int(d: Column) -> Column:
@@ -61,6 +70,21 @@ def _slash_forms(s: Column):
     return ymd, mdy
 
 
+def timestamp_from_stripped(s: Column) -> Column:
+    """``parse_mixed_timestamp`` for text that is already stripped."""
+    iso = F.when(s.rlike(ISO_DATETIME), s.try_cast("timestamp"))
+    ymd, mdy = _slash_forms(s)
+    return F.coalesce(iso, ymd, mdy)
+
+
+def date_from_stripped(s: Column) -> Column:
+    """``parse_mixed_date`` for text that is already stripped."""
+    iso = F.when(s.rlike(ISO_DATETIME), s.try_cast("timestamp_ntz"))
+    ymd, mdy = _slash_forms(s)
+    compact = F.when(s.rlike(COMPACT_YMD), F.try_to_date(s, "yyyyMMdd"))
+    return F.coalesce(F.to_date(iso), F.to_date(ymd), F.to_date(mdy), compact)
+
+
 def parse_mixed_timestamp(c) -> Column:
     """An instant from the accepted layouts; offsets convert to UTC, no zone means UTC.
 
@@ -69,20 +93,13 @@ def parse_mixed_timestamp(c) -> Column:
     date, and impossible dates or times, give NULL. Relies on a UTC session
     time zone (see ``rowsieve.session.configure``).
     """
-    s = strip(c)
-    iso = F.when(s.rlike(ISO_DATETIME), s.try_cast("timestamp"))
-    ymd, mdy = _slash_forms(s)
-    return F.coalesce(iso, ymd, mdy)
+    return timestamp_from_stripped(strip(c))
 
 
 def parse_mixed_date(c) -> Column:
     """A calendar date as written, from ``yyyy-MM-dd``, ``yyyy/M/d``, ``M/d/yyyy``
     (each optionally followed by a time) or ``yyyyMMdd``; no zone conversion."""
-    s = strip(c)
-    iso = F.when(s.rlike(ISO_DATETIME), s.try_cast("timestamp_ntz"))
-    ymd, mdy = _slash_forms(s)
-    compact = F.when(s.rlike(COMPACT_YMD), F.try_to_date(s, "yyyyMMdd"))
-    return F.coalesce(F.to_date(iso), F.to_date(ymd), F.to_date(mdy), compact)
+    return date_from_stripped(strip(c))
 
 
 def parse_bool_default_true(c) -> Column:

@@ -1,7 +1,9 @@
 """Text normalization.
 
-Spark's ``trim`` removes only ASCII spaces, so stripping uses a Unicode-aware
-regular expression that also removes tabs, newlines and no-break spaces.
+Spark's ``trim`` removes only spaces, so stripping trims the full set of
+Unicode white space characters (tabs, newlines, no-break spaces and the other
+``White_Space`` code points) with ``btrim``, a character-set trim that needs no
+regular expression.
 """
 
 from __future__ import annotations
@@ -9,8 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing runs of Unicode white space.
-_EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, the
+# spaces U+2000 to U+200A, line separator, paragraph separator, narrow no-break
+# space, medium mathematical space and ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Text values that mean "missing", compared case-insensitively.
 NULL_SENTINELS = ("nan", "none", "nat", "<na>")
@@ -22,7 +31,7 @@ def _col(c) -> Column:
 
 def strip(c) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    return F.btrim(_col(c), F.lit(UNICODE_WHITE_SPACE))
 
 
 def lower_strip(c) -> Column:

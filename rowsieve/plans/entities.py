@@ -23,16 +23,18 @@ from rowsieve.functions import (
     blank_to_null,
     lower_strip,
     null_if_sentinel,
-    parse_bool_default_true,
-    parse_decimal,
-    parse_mixed_date,
-    parse_mixed_timestamp,
-    parse_whole,
     round_half_even_cents,
     round_half_up_cents,
+    strip,
     truncate_to_int,
     upper_strip,
 )
+from rowsieve.functions.parse import (
+    date_from_stripped,
+    decimal_from_stripped,
+    timestamp_from_stripped,
+    whole_from_decimal,
+)
 from rowsieve.operators import Rule, first_failure, flag_parent_match, keep_first
 from rowsieve.schemas import (
     ALLOWED_STATUSES,
@@ -64,51 +66,97 @@ def _raw(columns) -> F.Column:
 # ----------------------------------------------------------------------------
 
 
+# Typing runs in stages: each column is stripped once, parsed to a decimal once,
+# and only then turned into its typed value. Separate projections keep Spark
+# from inlining (and so repeating) a costly expression that is used twice.
+
+
 def type_customers(records: DataFrame) -> DataFrame:
     """Customer records with typed values beside the raw text; no rule applied."""
-    return records.select(
+    stripped = records.select(
         _raw(CUSTOMER_COLUMNS),
         F.col("source_file"),
-        parse_whole("customer_id", "int").alias("customer_id"),
-        lower_strip("email").alias("email"),
         F.col("full_name"),
-        parse_mixed_date("signup_date").alias("signup_date"),
-        null_if_sentinel(blank_to_null(upper_strip("country_code"))).alias("country_code"),
-        parse_bool_default_true("is_active").alias("is_active"),
+        strip("customer_id").alias("_s_id"),
+        lower_strip("email").alias("email"),
+        strip("signup_date").alias("_s_date"),
+        upper_strip("country_code").alias("_s_country"),
+        lower_strip("is_active").alias("_s_active"),
+    )
+    parsed = stripped.select("*", decimal_from_stripped(F.col("_s_id")).alias("_d_id"))
+    return parsed.select(
+        "raw",
+        "source_file",
+        whole_from_decimal(F.col("_d_id"), "int").alias("customer_id"),
+        "email",
+        "full_name",
+        date_from_stripped(F.col("_s_date")).alias("signup_date"),
+        null_if_sentinel(blank_to_null(F.col("_s_country"))).alias("country_code"),
+        F.coalesce(~F.col("_s_active").isin("false", "0"), F.lit(True)).alias("is_active"),
     )
 
 
 def type_orders(records: DataFrame, settings: EtlSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Order records with typed values beside the raw text; no rule applied."""
-    amount = parse_decimal("total_amount")
-    return records.select(
+    stripped = records.select(
         _raw(ORDER_COLUMNS),
         F.col("source_file"),
-        parse_whole("order_id", "bigint").alias("order_id"),
-        parse_whole("customer_id", "int").alias("customer_id"),
-        parse_mixed_timestamp("order_ts").alias("order_ts"),
+        strip("order_id").alias("_s_order"),
+        strip("customer_id").alias("_s_customer"),
+        strip("order_ts").alias("_s_ts"),
         lower_strip("status").alias("status"),
-        round_half_up_cents(amount).alias("total_amount"),
-        F.coalesce(blank_to_null(upper_strip("currency")), F.lit(settings.default_currency)).alias("currency"),
-        amount.alias("_amount_value"),
+        strip("total_amount").alias("_s_amount"),
+        upper_strip("currency").alias("_s_currency"),
+    )
+    parsed = stripped.select(
+        "*",
+        decimal_from_stripped(F.col("_s_order")).alias("_d_order"),
+        decimal_from_stripped(F.col("_s_customer")).alias("_d_customer"),
+        decimal_from_stripped(F.col("_s_amount")).alias("_amount_value"),
+    )
+    return parsed.select(
+        "raw",
+        "source_file",
+        whole_from_decimal(F.col("_d_order"), "bigint").alias("order_id"),
+        whole_from_decimal(F.col("_d_customer"), "int").alias("customer_id"),
+        timestamp_from_stripped(F.col("_s_ts")).alias("order_ts"),
+        "status",
+        round_half_up_cents(F.col("_amount_value")).alias("total_amount"),
+        F.coalesce(blank_to_null(F.col("_s_currency")), F.lit(settings.default_currency)).alias("currency"),
+        "_amount_value",
     )
 
 
 def type_order_items(records: DataFrame) -> DataFrame:
     """Order item records with typed values beside the raw text; no rule applied."""
-    quantity = parse_decimal("quantity")
-    price = parse_decimal("unit_price")
-    return records.select(
+    stripped = records.select(
         _raw(ORDER_ITEM_COLUMNS),
         F.col("source_file"),
-        parse_whole("order_id", "bigint").alias("order_id"),
-        parse_whole("line_no", "int").alias("line_no"),
         F.col("sku"),
-        truncate_to_int(quantity).alias("quantity"),
-        round_half_even_cents(price).alias("unit_price"),
-        null_if_sentinel("category").alias("category"),
-        quantity.alias("_quantity_value"),
-        price.alias("_price_value"),
+        F.col("category"),
+        strip("order_id").alias("_s_order"),
+        strip("line_no").alias("_s_line"),
+        strip("quantity").alias("_s_quantity"),
+        strip("unit_price").alias("_s_price"),
+    )
+    parsed = stripped.select(
+        "*",
+        decimal_from_stripped(F.col("_s_order")).alias("_d_order"),
+        decimal_from_stripped(F.col("_s_line")).alias("_d_line"),
+        decimal_from_stripped(F.col("_s_quantity")).alias("_quantity_value"),
+        decimal_from_stripped(F.col("_s_price")).alias("_price_value"),
+    )
+    return parsed.select(
+        "raw",
+        "source_file",
+        whole_from_decimal(F.col("_d_order"), "bigint").alias("order_id"),
+        whole_from_decimal(F.col("_d_line"), "int").alias("line_no"),
+        "sku",
+        truncate_to_int(F.col("_quantity_value")).alias("quantity"),
+        round_half_even_cents(F.col("_price_value")).alias("unit_price"),
+        null_if_sentinel(F.col("category")).alias("category"),
+        "_quantity_value",
+        "_price_value",
     )
 
 

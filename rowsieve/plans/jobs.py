@@ -17,16 +17,20 @@ from pyspark.sql import functions as F
 from rowsieve.operators import quarantine_all as quarantine_all_rows
 from rowsieve.plans import analytics, audits, views
 from rowsieve.plans.entities import (
+    CLEAN_DEFS,
     REASON,
-    Tagged,
+    SOURCE_COLUMNS,
+    clean_rows,
+    quarantine_rows,
     scanned,
-    tag_all,
     tag_customers,
+    tag_order_items,
+    tag_orders,
     type_order_items,
     type_orders,
 )
 from rowsieve.schemas import CUSTOMER_COLUMNS
-from rowsieve.session import configure
+from rowsieve.session import configure, ensure_checkpoint_dir
 from rowsieve.settings import DEFAULT_SETTINGS, EtlSettings
 from rowsieve.sources.landing import preview, read_landing, scan_customers, scan_order_items, scan_order_lines
 
@@ -38,20 +42,65 @@ def run_instant() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def tagged(spark: SparkSession, landing_dir: str, settings: EtlSettings = DEFAULT_SETTINGS) -> Tagged:
-    configure(spark)
-    return tag_all(read_landing(spark, landing_dir), settings)
+class CleanSet:
+    """The tagged entities of one landing folder, each computed once.
+
+    An entity is tagged on first use, parents first, and checkpointed into the
+    cluster's checkpoint folder, so a report that needs, say, both orders and
+    items does not re-run the customer and order cleaning for each of them.
+    """
+
+    def __init__(self, spark: SparkSession, landing_dir: str, settings: EtlSettings = DEFAULT_SETTINGS):
+        configure(spark)
+        ensure_checkpoint_dir(spark)
+        self.landing = read_landing(spark, landing_dir)
+        self.settings = settings
+        self.ingested_at = run_instant()
+        self._tagged: dict[str, DataFrame] = {}
+
+    def tagged(self, entity: str) -> DataFrame:
+        if entity not in self._tagged:
+            if entity == "customers":
+                frame = tag_customers(scan_customers(self.landing.customers), self.settings)
+            elif entity == "orders":
+                frame = tag_orders(scan_order_lines(self.landing.order_lines), self.clean("customers"), self.settings)
+            else:
+                frame = tag_order_items(scan_order_items(self.landing.order_items), self.clean("orders"))
+            self._tagged[entity] = frame.checkpoint(eager=True)
+        return self._tagged[entity]
+
+    def clean(self, entity: str) -> DataFrame:
+        return clean_rows(self.tagged(entity), CLEAN_DEFS[entity])
+
+    def quarantine(self, entity: str) -> DataFrame:
+        return quarantine_rows(self.tagged(entity), SOURCE_COLUMNS[entity], self.ingested_at)
+
+
+def tagged(spark: SparkSession, landing_dir: str, settings: EtlSettings = DEFAULT_SETTINGS) -> CleanSet:
+    return CleanSet(spark, landing_dir, settings)
 
 
 def _clean(spark, landing_dir) -> dict[str, DataFrame]:
-    t = tagged(spark, landing_dir)
-    return {e: t.clean(e) for e in ENTITIES}
+    t = CleanSet(spark, landing_dir)
+    return _LazyDict(t.clean)
 
 
 def _both(spark, landing_dir):
-    t = tagged(spark, landing_dir)
-    now = run_instant()
-    return {e: t.clean(e) for e in ENTITIES}, {e: t.quarantine(e, now) for e in ENTITIES}
+    t = CleanSet(spark, landing_dir)
+    return _LazyDict(t.clean), _LazyDict(t.quarantine)
+
+
+class _LazyDict(dict):
+    """A mapping from entity name to a frame built on first access."""
+
+    def __init__(self, build):
+        super().__init__()
+        self._build = build
+
+    def __missing__(self, key):
+        value = self._build(key)
+        self[key] = value
+        return value
 
 
 # -- scans ------------------------------------------------------------------
@@ -91,14 +140,11 @@ def clean_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def clean_customers_strict_country(spark: SparkSession, landing_dir: str) -> DataFrame:
-    strict = EtlSettings(allow_null_country_code=False)
-    configure(spark)
-    t = tag_customers(scan_customers(read_landing(spark, landing_dir).customers), strict)
-    return Tagged(t, t, t).clean("customers")
+    return CleanSet(spark, landing_dir, EtlSettings(allow_null_country_code=False)).clean("customers")
 
 
 def quarantine_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return tagged(spark, landing_dir).quarantine("customers", run_instant())
+    return tagged(spark, landing_dir).quarantine("customers")
 
 
 def clean_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -106,7 +152,7 @@ def clean_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def quarantine_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return tagged(spark, landing_dir).quarantine("orders", run_instant())
+    return tagged(spark, landing_dir).quarantine("orders")
 
 
 def clean_order_items(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -114,7 +160,7 @@ def clean_order_items(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def quarantine_order_items(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return tagged(spark, landing_dir).quarantine("order_items", run_instant())
+    return tagged(spark, landing_dir).quarantine("order_items")
 
 
 def quarantine_all(spark: SparkSession, landing_dir: str, reason: str = "rejected_batch") -> DataFrame:
@@ -160,28 +206,28 @@ def sku_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def sku_ranks(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return views.sku_ranks(_clean(spark, landing_dir)["order_items"])
+    return views.sku_ranks(_clean(spark, landing_dir)["order_items"], materialize=True)
 
 
 def top_skus(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return views.top_skus(_clean(spark, landing_dir)["order_items"])
+    return views.top_skus(_clean(spark, landing_dir)["order_items"], materialize=True)
 
 
 def top5_skus(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return views.top5_skus(_clean(spark, landing_dir)["order_items"])
+    return views.top_skus(_clean(spark, landing_dir)["order_items"], 5, materialize=True)
 
 
 def dq_duplicate_emails(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Over customer rows with a valid email and signup date: survivors plus
     their ``duplicate_email`` rejects."""
-    t = tagged(spark, landing_dir).customers
+    t = tagged(spark, landing_dir).tagged("customers")
     well_formed = t.where(F.col(REASON).isNull() | (F.col(REASON) == "duplicate_email"))
     return views.dq_duplicate_emails(well_formed)
 
 
 def dq_orders_missing_customer(spark: SparkSession, landing_dir: str) -> DataFrame:
     t = tagged(spark, landing_dir)
-    orders = type_orders(scan_order_lines(read_landing(spark, landing_dir).order_lines))
+    orders = type_orders(scan_order_lines(t.landing.order_lines))
     return views.dq_orders_missing_customer(orders, t.clean("customers"))
 
 
@@ -260,7 +306,7 @@ def daily_revenue_by_currency(spark: SparkSession, landing_dir: str) -> DataFram
 
 def rejects_by_source_file(spark: SparkSession, landing_dir: str) -> DataFrame:
     t = tagged(spark, landing_dir)
-    return analytics.rejects_by_source_file(t.customers, t.orders, t.order_items)
+    return analytics.rejects_by_source_file(t.tagged("customers"), t.tagged("orders"), t.tagged("order_items"))
 
 
 def order_amount_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:

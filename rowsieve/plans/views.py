@@ -118,17 +118,23 @@ def sku_stats(items: DataFrame) -> DataFrame:
     )
 
 
-def sku_ranks(items: DataFrame) -> DataFrame:
-    """Every product group with its revenue rank and units rank over all groups."""
+def sku_ranks(items: DataFrame, materialize: bool = False) -> DataFrame:
+    """Every product group with its revenue rank and units rank over all groups.
+
+    Each rank reads the per-group statistics twice (histogram and join back);
+    with ``materialize`` the statistics, one row per group, are checkpointed
+    first so the item table is aggregated only once."""
     stats = sku_stats(items)
+    if materialize:
+        stats = stats.checkpoint(eager=True)
     ranked = global_rank(global_rank(stats, "revenue", "revenue_rank"), "units_sold", "units_rank")
     return ranked.select("sku", "category", "revenue", "units_sold", "order_count", "revenue_rank", "units_rank")
 
 
-def top_skus(items: DataFrame, k: int = 10) -> DataFrame:
+def top_skus(items: DataFrame, k: int = 10, materialize: bool = False) -> DataFrame:
     """The ``k`` leading groups by revenue rank, then sku, then category (NULL
     first); ties at the boundary are cut. Ranks are over all groups."""
-    return sku_ranks(items).orderBy(
+    return sku_ranks(items, materialize).orderBy(
         "revenue_rank", F.col("sku").asc_nulls_first(), F.col("category").asc_nulls_first()
     ).limit(k)
 

@@ -38,6 +38,21 @@ class Landing:
     order_items: DataFrame
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input over the cluster's cores when its scan has fewer splits.
+
+    Parsing text is CPU work per row; a landing table stored in one or two
+    files would otherwise be typed by one or two tasks. Large inputs already
+    scan as many splits and are returned unchanged, so no shuffle is added at
+    scale. Round-robin repartitioning is deterministic on retry because Spark
+    sorts each partition before distributing it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_landing(spark: SparkSession, landing_dir: str) -> Landing:
     """Open ``raw_customers``, ``raw_order_lines`` and ``raw_order_items`` Parquet
     tables under ``landing_dir``."""
@@ -45,7 +60,7 @@ def read_landing(spark: SparkSession, landing_dir: str) -> Landing:
 
     def table(name, schema):
         df = spark.read.parquet(f"{base}/{name}.parquet")
-        return df.select(*[_text_or_null(df, f.name) for f in schema.fields])
+        return spread(df.select(*[_text_or_null(df, f.name) for f in schema.fields]))
 
     return Landing(
         customers=table("raw_customers", RAW_CUSTOMERS),
@@ -93,17 +108,27 @@ def scan_order_lines(lines: DataFrame) -> DataFrame:
     (``250.50`` stays ``250.50``), ``true``/``false`` their names, and null or an
     absent key gives NULL. Other keys are ignored. A line that is not a JSON
     object fails the job, as a corrupt landing file should.
+
+    The JSON parser renders numbers in its own way (``250.5``), so where the
+    parsed value is numeric the number's own text is taken from the line.
     """
     line = F.col("line")
     is_object = F.coalesce(line.rlike(r"^\s*\{"), F.lit(False))
-    checked = F.when(is_object, line).otherwise(
-        F.raise_error(F.concat(F.lit("order line is not a JSON object in "), F.col("source_file")))
-    )
-    fields = F.from_json(checked, RAW_ORDERS_NO_SOURCE, {"mode": "FAILFAST"})
-    return lines.select(
-        *[F.coalesce(_number_token(checked, k), fields[k]).alias(k) for k in ORDER_COLUMNS],
+    checked = lines.select(
+        F.when(is_object, line)
+        .otherwise(F.raise_error(F.concat(F.lit("order line is not a JSON object in "), F.col("source_file"))))
+        .alias("_line"),
         F.col("source_file"),
     )
+    parsed = checked.select(
+        "_line", F.from_json("_line", RAW_ORDERS_NO_SOURCE, {"mode": "FAILFAST"}).alias("_f"), "source_file"
+    )
+    fields = []
+    for k in ORDER_COLUMNS:
+        value = F.col("_f")[k]
+        numeric = F.coalesce(value.rlike("^-?[0-9]"), F.lit(False))
+        fields.append(F.when(numeric, F.coalesce(_number_token(F.col("_line"), k), value)).otherwise(value).alias(k))
+    return parsed.select(*fields, F.col("source_file"))
 
 
 RAW_ORDERS_NO_SOURCE = "order_id string, customer_id string, order_ts string, status string, total_amount string, currency string"
