@@ -57,6 +57,7 @@ class CleanSet:
         self.settings = settings
         self.ingested_at = run_instant()
         self._tagged: dict[str, DataFrame] = {}
+        self._typed: dict[str, DataFrame] = {}
 
     def tagged(self, entity: str) -> DataFrame:
         if entity not in self._tagged:
@@ -69,6 +70,22 @@ class CleanSet:
             self._tagged[entity] = frame.checkpoint(eager=True)
         return self._tagged[entity]
 
+    def typed(self, entity: str) -> DataFrame:
+        """Typed rows without any rule, materialized once. A filter on a typed
+        column would otherwise be pushed below the typing projections, which
+        repeats the parsing for the filter."""
+        if entity in self._tagged:
+            return self._tagged[entity]
+        if entity not in self._typed:
+            if entity == "orders":
+                frame = type_orders(scan_order_lines(self.landing.order_lines), self.settings)
+            elif entity == "order_items":
+                frame = type_order_items(scan_order_items(self.landing.order_items))
+            else:
+                raise ValueError(f"no typed frame for {entity}")
+            self._typed[entity] = frame.checkpoint(eager=True)
+        return self._typed[entity]
+
     def clean(self, entity: str) -> DataFrame:
         return clean_rows(self.tagged(entity), CLEAN_DEFS[entity])
 
@@ -227,18 +244,15 @@ def dq_duplicate_emails(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def dq_orders_missing_customer(spark: SparkSession, landing_dir: str) -> DataFrame:
     t = tagged(spark, landing_dir)
-    orders = type_orders(scan_order_lines(t.landing.order_lines))
-    return views.dq_orders_missing_customer(orders, t.clean("customers"))
+    return views.dq_orders_missing_customer(t.typed("orders"), t.clean("customers"))
 
 
 def dq_invalid_order_items(spark: SparkSession, landing_dir: str) -> DataFrame:
-    configure(spark)
-    return views.dq_invalid_order_items(type_order_items(scan_order_items(read_landing(spark, landing_dir).order_items)))
+    return views.dq_invalid_order_items(tagged(spark, landing_dir).typed("order_items"))
 
 
 def dq_invalid_order_status(spark: SparkSession, landing_dir: str) -> DataFrame:
-    configure(spark)
-    return views.dq_invalid_order_status(type_orders(scan_order_lines(read_landing(spark, landing_dir).order_lines)))
+    return views.dq_invalid_order_status(tagged(spark, landing_dir).typed("orders"))
 
 
 def quarantine_summary(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -110,11 +110,20 @@ def line_revenue(items: DataFrame) -> F.Column:
 
 
 def sku_stats(items: DataFrame) -> DataFrame:
-    """Per (sku, category) as exact text: revenue, units sold, distinct orders."""
-    return items.groupBy("sku", "category").agg(
-        F.sum(line_revenue(items)).alias("revenue"),
-        F.sum("quantity").cast("bigint").alias("units_sold"),
-        F.countDistinct("order_id").alias("order_count"),
+    """Per (sku, category) as exact text: revenue, units sold, distinct orders.
+
+    Two exact aggregation levels replace ``count(DISTINCT order_id)``, which
+    would expand every row: first per (sku, category, order), then per group,
+    where each order is one row. A SKU present in many orders (a gift card)
+    is spread over its orders at the first level and combined map-side at the
+    second."""
+    per_order = items.groupBy("sku", "category", "order_id").agg(
+        F.sum(line_revenue(items)).alias("_revenue"), F.sum("quantity").alias("_units")
+    )
+    return per_order.groupBy("sku", "category").agg(
+        F.sum("_revenue").cast("decimal(33,2)").alias("revenue"),
+        F.sum("_units").cast("bigint").alias("units_sold"),
+        F.count("order_id").alias("order_count"),
     )
 
 

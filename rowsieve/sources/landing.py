@@ -44,12 +44,13 @@ def spread(df: DataFrame) -> DataFrame:
     Parsing text is CPU work per row; a landing table stored in one or two
     files would otherwise be typed by one or two tasks. Large inputs already
     scan as many splits and are returned unchanged, so no shuffle is added at
-    scale. Round-robin repartitioning is deterministic on retry because Spark
-    sorts each partition before distributing it.
+    scale. Rows are hash-partitioned on their position within the scan split,
+    which spreads them evenly (repeated rows included) and is the same when a
+    task is retried; round-robin would need a sort per partition for that.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, F.monotonically_increasing_id())
     return df
 
 
