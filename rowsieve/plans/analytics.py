@@ -240,3 +240,66 @@ def dashboard_totals(clean: dict, quarantine: dict) -> DataFrame:
         F.col("order_items_quarantine").alias("q_items"),
         F.col("clean_revenue").alias("total_revenue"),
     )
+
+
+# Landing files sit in one folder per delivery day: .../<yyyy-MM-dd>/<file>.
+DELIVERY_DAY_PATTERN = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$"
+
+# An order counts as late when its file landed this many days or more after its UTC order day.
+LATE_AFTER_DAYS = 3
+
+
+def delivery_day(source_file: str = "source_file") -> F.Column:
+    """The delivery day named by a landing file's folder; NULL when there is none."""
+    day = F.regexp_extract(F.col(source_file), DELIVERY_DAY_PATTERN, 1)
+    return F.when(day != "", F.try_to_date(day, "yyyy-MM-dd"))
+
+
+def clean_orders_with_delivery(tagged_orders: DataFrame) -> DataFrame:
+    """Clean order rows with the delivery day of their landing file."""
+    return tagged_orders.where(F.col("quarantine_reason").isNull()).select(
+        "order_id",
+        "status",
+        "total_amount",
+        F.to_date("order_ts").alias("order_date"),
+        delivery_day().alias("delivery_date"),
+    )
+
+
+def late_deliveries(tagged_orders: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per UTC order day with late orders: clean orders of the day, those whose
+    file landed ``late_after_days`` or more days later, the longest lag, the late
+    revenue and the late share."""
+    rows = clean_orders_with_delivery(tagged_orders).withColumn(
+        "lag_days", F.datediff("delivery_date", "order_date")
+    )
+    late = F.col("lag_days") >= late_after_days
+    per_day = rows.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("orders_count"),
+        F.count_if(late).alias("late_orders"),
+        F.max(F.when(late, F.col("lag_days"))).alias("max_lag_days"),
+        F.coalesce(F.sum(F.when(late, F.col("total_amount"))), F.lit(0)).cast(REVENUE).alias("late_revenue"),
+    )
+    return per_day.where(F.col("late_orders") > 0).select(
+        "order_date",
+        "orders_count",
+        "late_orders",
+        "max_lag_days",
+        "late_revenue",
+        (F.col("late_orders") / F.col("orders_count")).cast("double").alias("late_share"),
+    )
+
+
+def resent_orders(tagged_orders: DataFrame) -> DataFrame:
+    """Order ids delivered more than once among clean orders: how many rows, the
+    first and last delivery day, their distinct statuses (sorted) and whether
+    the amount differs between deliveries."""
+    rows = clean_orders_with_delivery(tagged_orders).where(F.col("order_id").isNotNull())
+    per_order = rows.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("order_rows"),
+        F.min("delivery_date").alias("first_delivery"),
+        F.max("delivery_date").alias("last_delivery"),
+        F.array_sort(F.collect_set("status")).alias("statuses"),
+        (F.countDistinct("total_amount") > 1).alias("amount_changed"),
+    )
+    return per_order.where(F.col("order_rows") > 1)

@@ -151,3 +151,37 @@ def violations(name: str, result: DataFrame) -> DataFrame:
     """The rows of an audit result that block a publish."""
     count_column = AUDITS[name][1]
     return result if count_column is None else result.where(F.col(count_column) > 0)
+
+
+def _findings(name: str, result: DataFrame, subject, detail, count: str, blocking) -> DataFrame:
+    return result.select(
+        F.lit(name).alias("audit"),
+        F.col("table_name"),
+        subject.cast("string").alias("subject"),
+        detail.cast("string").alias("detail"),
+        F.col(count).cast("bigint").alias("row_count"),
+        blocking.alias("blocking"),
+    )
+
+
+def all_findings(tables: dict[str, DataFrame], extra: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Every audit's result rows in one frame (audit, table_name, subject,
+    detail, row_count, blocking), so that all audits run as one job.
+
+    ``extra`` adds further blocking findings with ``table_name``, ``key_text``
+    and ``row_count`` columns, such as key clashes with published rows."""
+    parts = [
+        _findings("audit_not_null", audit_not_null(tables), F.col("column_name"), F.lit(None), "null_count",
+                  F.col("null_count") > 0),
+        _findings("audit_unique_key", audit_unique_key(tables), F.col("key_columns"), F.col("key_text"), "row_count",
+                  F.lit(True)),
+        _findings("audit_foreign_key", audit_foreign_key(tables), F.lit("key_value"), F.col("key_value"), "row_count",
+                  F.lit(True)),
+        _findings("audit_check", audit_check(tables), F.col("check_name"), F.lit(None), "violations",
+                  F.col("violations") > 0),
+        _findings("audit_type_domain", audit_type_domain(tables), F.col("column_name"), F.col("max_length"),
+                  "violations", F.col("violations") > 0),
+    ]
+    for name, df in (extra or {}).items():
+        parts.append(_findings(name, df, F.lit("primary_key"), F.col("key_text"), "row_count", F.lit(True)))
+    return _union(parts)

@@ -349,3 +349,11 @@ def load_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
 def dashboard_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
     clean, q = _both(spark, landing_dir)
     return analytics.dashboard_totals(clean, q)
+
+
+def late_deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.late_deliveries(tagged(spark, landing_dir).tagged("orders"))
+
+
+def resent_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.resent_orders(tagged(spark, landing_dir).tagged("orders"))

@@ -43,7 +43,7 @@ def _time_ok(s: str) -> str:
     return f"({tp} = '' OR try_cast({tp} AS TIME) IS NOT NULL)"
 
 
-def _slash_date(s: str, y: int, m: int, d: int, pattern: str) -> str:
+def _slash_date(s: str, y: int, m: int, d: int) -> str:
     g = f"regexp_extract({s}, '^([0-9]+)/([0-9]+)/([0-9]+)', ['a', 'b', 'c'])"
     parts = {1: f"{g}.a", 2: f"{g}.b", 3: f"{g}.c"}
     return (
@@ -55,8 +55,8 @@ def _date(x: str) -> str:
     s = _strip(x)
     return f"""(CASE
         WHEN regexp_full_match({s}, '{_ISO}') AND {_time_ok(s)} THEN try_cast(substr({s}, 1, 10) AS DATE)
-        WHEN regexp_full_match({s}, '{_YMD}') AND {_time_ok(s)} THEN {_slash_date(s, 1, 2, 3, _YMD)}
-        WHEN regexp_full_match({s}, '{_MDY}') AND {_time_ok(s)} THEN {_slash_date(s, 3, 1, 2, _MDY)}
+        WHEN regexp_full_match({s}, '{_YMD}') AND {_time_ok(s)} THEN {_slash_date(s, 1, 2, 3)}
+        WHEN regexp_full_match({s}, '{_MDY}') AND {_time_ok(s)} THEN {_slash_date(s, 3, 1, 2)}
         WHEN regexp_full_match({s}, '[0-9]{{8}}')
             THEN try_cast(substr({s}, 1, 4) || '-' || substr({s}, 5, 2) || '-' || substr({s}, 7, 2) AS DATE)
     END)"""
@@ -65,8 +65,8 @@ def _date(x: str) -> str:
 def _timestamp(x: str) -> str:
     s = _strip(x)
     tp = f"regexp_extract({s}, '[T ](.*)$', 1)"
-    ymd = _slash_date(s, 1, 2, 3, _YMD)
-    mdy = _slash_date(s, 3, 1, 2, _MDY)
+    ymd = _slash_date(s, 1, 2, 3)
+    mdy = _slash_date(s, 3, 1, 2)
     return f"""(CASE
         WHEN regexp_full_match({s}, '{_ISO}') AND {_time_ok(s)} THEN CAST(try_cast({s} AS TIMESTAMPTZ) AS TIMESTAMP)
         WHEN regexp_full_match({s}, '{_YMD}') AND {_time_ok(s)}
@@ -467,3 +467,27 @@ SELECT 'orders', CAST(order_id AS VARCHAR), count(*) FROM clean_orders WHERE ord
 UNION ALL
 SELECT 'order_items', CAST(order_id AS VARCHAR) || ',' || CAST(line_no AS VARCHAR), count(*)
 FROM clean_order_items WHERE order_id IS NOT NULL AND line_no IS NOT NULL GROUP BY order_id, line_no"""
+LATE_DELIVERIES = CLEANING + """
+SELECT order_date, count(*) AS orders_count, count_if(lag_days >= 3) AS late_orders,
+       max(CASE WHEN lag_days >= 3 THEN lag_days END) AS max_lag_days,
+       CAST(coalesce(sum(CASE WHEN lag_days >= 3 THEN t_total_amount END), 0) AS DECIMAL(22,2)) AS late_revenue,
+       CAST(count_if(lag_days >= 3) AS DOUBLE) / count(*) AS late_share
+FROM (
+    SELECT CAST(t_order_ts AS DATE) AS order_date, t_total_amount,
+           date_diff('day', CAST(t_order_ts AS DATE),
+                     try_cast(nullif(regexp_extract(source_file, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$', 1), '') AS DATE))
+               AS lag_days
+    FROM o_tagged WHERE reason IS NULL
+)
+GROUP BY order_date HAVING count_if(lag_days >= 3) > 0"""
+RESENT_ORDERS = CLEANING + """
+SELECT t_order_id AS order_id, count(*) AS order_rows, min(delivery_date) AS first_delivery,
+       max(delivery_date) AS last_delivery, list_sort(list_distinct(list(t_status))) AS statuses,
+       count(DISTINCT t_total_amount) > 1 AS amount_changed
+FROM (
+    SELECT t_order_id, t_status, t_total_amount,
+           try_cast(nullif(regexp_extract(source_file, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$', 1), '') AS DATE)
+               AS delivery_date
+    FROM o_tagged WHERE reason IS NULL AND t_order_id IS NOT NULL
+)
+GROUP BY t_order_id HAVING count(*) > 1"""

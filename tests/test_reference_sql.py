@@ -47,6 +47,8 @@ CASES = {
     "sku_category_conflicts": (jobs.sku_category_conflicts, ref.SKU_CATEGORY_CONFLICTS),
     "load_totals": (jobs.load_totals, ref.LOAD_TOTALS),
     "dashboard_totals": (jobs.dashboard_totals, ref.DASHBOARD_TOTALS),
+    "late_deliveries": (jobs.late_deliveries, ref.LATE_DELIVERIES),
+    "resent_orders": (jobs.resent_orders, ref.RESENT_ORDERS),
 }
 
 ORDERED = {"daily_metrics", "recent_daily_metrics", "top5_customers", "top_skus", "top5_skus",
@@ -55,7 +57,7 @@ ORDERED = {"daily_metrics", "recent_daily_metrics", "top5_customers", "top_skus"
 # The odd copy is compared on the cleaners and the views most sensitive to repeats and nulls.
 ODD_CASES = ("clean_customers", "clean_orders", "clean_order_items", "dq_duplicate_emails", "audit_unique_key",
              "sku_ranks", "top_customers", "customer_spend", "rejected_values", "sku_category_conflicts",
-             "order_amount_reconciliation", "orders_without_items")
+             "order_amount_reconciliation", "orders_without_items", "late_deliveries", "resent_orders")
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
