@@ -8,6 +8,8 @@ join partitions (a reseller customer, a gift-card SKU) are split.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -38,14 +40,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that need to cut lineage or stage files write beneath it. It must be
-    set by whoever starts the session; a machine-local default would break on a
-    cluster, so none is guessed here.
+    Jobs that need to cut lineage or stage files write beneath it. On a cluster
+    it must be set by whoever starts the session: a machine-local default would
+    not be visible to other executors, so none is guessed. A local-mode session
+    runs on one machine, so there a new local folder is made when none is set.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         value = jdir.get() if jdir.isDefined() else None
+    if not value and spark.sparkContext.master.startswith("local"):
+        value = tempfile.mkdtemp(prefix="rowsieve-checkpoints-")
+        spark.sparkContext.setCheckpointDir(value)
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set for this session")
     return value
