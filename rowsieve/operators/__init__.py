@@ -9,7 +9,7 @@ from rowsieve.operators.quarantine import (
     quarantine_all,
     split,
 )
-from rowsieve.operators.ranking import global_rank
+from rowsieve.operators.ranking import global_rank, global_ranks
 
 __all__ = [
     "Rule",
@@ -18,6 +18,7 @@ __all__ = [
     "first_failure",
     "flag_parent_match",
     "global_rank",
+    "global_ranks",
     "keep_first",
     "quarantine_all",
     "split",

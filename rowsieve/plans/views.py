@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsieve.functions import exact_mean
-from rowsieve.operators import global_rank
+from rowsieve.operators.ranking import global_ranks
 from rowsieve.schemas import ALLOWED_STATUSES
 
 REVENUE = "decimal(22,2)"
@@ -136,7 +136,7 @@ def sku_ranks(items: DataFrame, materialize: bool = False) -> DataFrame:
     stats = sku_stats(items)
     if materialize:
         stats = stats.checkpoint(eager=True)
-    ranked = global_rank(global_rank(stats, "revenue", "revenue_rank"), "units_sold", "units_rank")
+    ranked = global_ranks(stats, {"revenue": "revenue_rank", "units_sold": "units_rank"}, value_type="decimal(38,2)")
     return ranked.select("sku", "category", "revenue", "units_sold", "order_count", "revenue_rank", "units_rank")
 
 

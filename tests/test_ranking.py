@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from rowsieve.operators import global_rank
+from rowsieve.operators import global_rank, global_ranks
 from rowsieve.plans.views import top_by_rank
 
 
@@ -35,3 +35,14 @@ def test_top_by_rank_keeps_ties(spark, k):
     got = {r.id: r.r for r in top_by_rank(df, "v", "r", k).collect()}
     want = {i: brute_rank(values, v) for i, v in enumerate(values) if brute_rank(values, v) <= k}
     assert got == want
+
+
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_two_ranks_in_one_pass(spark, partitions):
+    rnd = random.Random(partitions)
+    rows = [(i, rnd.choice([None, *range(8)]), rnd.choice(range(30))) for i in range(250)]
+    df = spark.createDataFrame(rows, "id int, a int, b bigint")
+    out = global_ranks(df, {"a": "ra", "b": "rb"}, value_type="bigint", partitions=partitions).collect()
+    a_values, b_values = [r[1] for r in rows], [r[2] for r in rows]
+    got = {r.id: (r.ra, r.rb) for r in out}
+    assert got == {i: (brute_rank(a_values, a), brute_rank(b_values, b)) for i, a, b in rows}
