@@ -3,7 +3,9 @@
 Each job takes a ``SparkSession`` and the folder holding the landing tables
 ``raw_customers``, ``raw_order_lines`` and ``raw_order_items``, cleans the
 records as a load run would (whether or not anything is published) and returns
-a lazy DataFrame. Jobs that need a published store live in
+a DataFrame. The cleaned entities a job needs are materialized once, parents
+first, into the session's checkpoint folder while the job is built; the
+report on top of them stays lazy. Jobs that need a published store live in
 ``rowsieve.plans.pipeline`` and ``rowsieve.plans.serving``.
 """
 
