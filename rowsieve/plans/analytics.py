@@ -303,3 +303,21 @@ def resent_orders(tagged_orders: DataFrame) -> DataFrame:
         (F.countDistinct("total_amount") > 1).alias("amount_changed"),
     )
     return per_order.where(F.col("order_rows") > 1)
+
+
+def customer_id_conflicts(customers: DataFrame) -> DataFrame:
+    """Customer ids held by two or more clean customer rows (each with its own
+    email, since emails are unique after deduplication): the rows, their emails
+    sorted, and the earliest and latest signup. These are the rows behind a
+    failed primary-key audit of the customers table."""
+    return (
+        customers.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.array_sort(F.collect_list("email")).alias("emails"),
+            F.min("signup_date").alias("earliest_signup"),
+            F.max("signup_date").alias("latest_signup"),
+        )
+        .where(F.col("row_count") > 1)
+    )

@@ -359,3 +359,7 @@ def late_deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def resent_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
     return analytics.resent_orders(tagged(spark, landing_dir).tagged("orders"))
+
+
+def customer_id_conflicts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.customer_id_conflicts(_clean(spark, landing_dir)["customers"])

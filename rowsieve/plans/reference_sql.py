@@ -491,3 +491,8 @@ FROM (
     FROM o_tagged WHERE reason IS NULL AND t_order_id IS NOT NULL
 )
 GROUP BY t_order_id HAVING count(*) > 1"""
+CUSTOMER_ID_CONFLICTS = CLEANING + """
+SELECT customer_id, count(*) AS row_count, list_sort(list(email)) AS emails,
+       min(signup_date) AS earliest_signup, max(signup_date) AS latest_signup
+FROM clean_customers WHERE customer_id IS NOT NULL
+GROUP BY customer_id HAVING count(*) > 1"""

@@ -49,6 +49,7 @@ CASES = {
     "dashboard_totals": (jobs.dashboard_totals, ref.DASHBOARD_TOTALS),
     "late_deliveries": (jobs.late_deliveries, ref.LATE_DELIVERIES),
     "resent_orders": (jobs.resent_orders, ref.RESENT_ORDERS),
+    "customer_id_conflicts": (jobs.customer_id_conflicts, ref.CUSTOMER_ID_CONFLICTS),
 }
 
 ORDERED = {"daily_metrics", "recent_daily_metrics", "top5_customers", "top_skus", "top5_skus",
@@ -57,7 +58,8 @@ ORDERED = {"daily_metrics", "recent_daily_metrics", "top5_customers", "top_skus"
 # The odd copy is compared on the cleaners and the views most sensitive to repeats and nulls.
 ODD_CASES = ("clean_customers", "clean_orders", "clean_order_items", "dq_duplicate_emails", "audit_unique_key",
              "sku_ranks", "top_customers", "customer_spend", "rejected_values", "sku_category_conflicts",
-             "order_amount_reconciliation", "orders_without_items", "late_deliveries", "resent_orders")
+             "order_amount_reconciliation", "orders_without_items", "late_deliveries", "resent_orders",
+             "customer_id_conflicts")
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
