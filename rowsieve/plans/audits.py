@@ -105,19 +105,28 @@ def audit_foreign_key(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+# Declared check constraints per table: (check name, violation predicate in SQL).
+# A NULL predicate is not a violation, as in SQL.
+CHECKS = {
+    CUSTOMERS.name: (("email_lowercase", "email <> lower(email)"),),
+    ORDERS.name: (("status_allowed", "NOT status IN (" + ", ".join(f"'{s}'" for s in ALLOWED_STATUSES) + ")"),),
+    ORDER_ITEMS.name: (
+        ("quantity_positive", "quantity <= 0"),
+        ("unit_price_positive", "unit_price <= 0"),
+    ),
+}
+
+
 def audit_check(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows breaking each declared check; a check on NULL passes."""
-    c = tables[CUSTOMERS.name].agg(F.count_if(F.col("email") != F.lower("email")).alias("v"))
-    o = tables[ORDERS.name].agg(F.count_if(~F.col("status").isin(*ALLOWED_STATUSES)).alias("v"))
-    i = tables[ORDER_ITEMS.name].agg(
-        F.count_if(F.col("quantity") <= 0).alias("q"), F.count_if(F.col("unit_price") <= 0).alias("p")
-    )
-    parts = [
-        c.select(F.lit("customers").alias("table_name"), F.lit("email_lowercase").alias("check_name"), F.col("v").alias("violations")),
-        o.select(F.lit("orders").alias("table_name"), F.lit("status_allowed").alias("check_name"), F.col("v").alias("violations")),
-        _stack(i, [("'order_items'", "'quantity_positive'", "q"), ("'order_items'", "'unit_price_positive'", "p")],
-               ("table_name", "check_name", "violations")),
-    ]
+    parts = []
+    for t in CLEAN_TABLES:
+        checks = CHECKS.get(t.name, ())
+        if not checks:
+            continue
+        counts = tables[t.name].agg(*[F.count_if(F.expr(pred)).alias(f"v_{name}") for name, pred in checks])
+        rows = [(_lit(t.name), _lit(name), f"v_{name}") for name, _ in checks]
+        parts.append(_stack(counts, rows, ("table_name", "check_name", "violations")))
     return _union(parts).select("table_name", "check_name", F.col("violations").cast("bigint"))
 
 
@@ -164,23 +173,41 @@ def _findings(name: str, result: DataFrame, subject, detail, count: str, blockin
     )
 
 
+def _row_level_findings(tables: dict[str, DataFrame]) -> DataFrame:
+    """Not-null, check and width findings, from one aggregation per table."""
+    parts = []
+    for t in CLEAN_TABLES:
+        exprs, rows = [], []
+        for c in t.required_columns:
+            exprs.append(F.count_if(F.col(c).isNull()).alias(f"nn_{c}"))
+            rows.append(("'audit_not_null'", _lit(t.name), _lit(c), "CAST(NULL AS STRING)", f"nn_{c}"))
+        for name, pred in CHECKS.get(t.name, ()):
+            exprs.append(F.count_if(F.expr(pred)).alias(f"ck_{name}"))
+            rows.append(("'audit_check'", _lit(t.name), _lit(name), "CAST(NULL AS STRING)", f"ck_{name}"))
+        for column, width in t.max_lengths:
+            exprs.append(F.count_if(F.length(column) > width).alias(f"len_{column}"))
+            rows.append(("'audit_type_domain'", _lit(t.name), _lit(column), _lit(str(width)), f"len_{column}"))
+        counts = tables[t.name].agg(*exprs)
+        parts.append(_stack(counts, rows, ("audit", "table_name", "subject", "detail", "row_count")))
+    return _union(parts).select(
+        "audit", "table_name", "subject", "detail", F.col("row_count").cast("bigint"),
+        (F.col("row_count") > 0).alias("blocking"),
+    )
+
+
 def all_findings(tables: dict[str, DataFrame], extra: dict[str, DataFrame] | None = None) -> DataFrame:
     """Every audit's result rows in one frame (audit, table_name, subject,
-    detail, row_count, blocking), so that all audits run as one job.
+    detail, row_count, blocking), so that all audits run as one job and each
+    clean table is aggregated once for the row-level audits.
 
     ``extra`` adds further blocking findings with ``table_name``, ``key_text``
     and ``row_count`` columns, such as key clashes with published rows."""
     parts = [
-        _findings("audit_not_null", audit_not_null(tables), F.col("column_name"), F.lit(None), "null_count",
-                  F.col("null_count") > 0),
+        _row_level_findings(tables),
         _findings("audit_unique_key", audit_unique_key(tables), F.col("key_columns"), F.col("key_text"), "row_count",
                   F.lit(True)),
         _findings("audit_foreign_key", audit_foreign_key(tables), F.lit("key_value"), F.col("key_value"), "row_count",
                   F.lit(True)),
-        _findings("audit_check", audit_check(tables), F.col("check_name"), F.lit(None), "violations",
-                  F.col("violations") > 0),
-        _findings("audit_type_domain", audit_type_domain(tables), F.col("column_name"), F.col("max_length"),
-                  "violations", F.col("violations") > 0),
     ]
     for name, df in (extra or {}).items():
         parts.append(_findings(name, df, F.lit("primary_key"), F.col("key_text"), "row_count", F.lit(True)))
