@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsieve.llm.exact_dedup import find_copies
+from rowsieve.llm.language_id import held_out, identify_language, learn_profiles
 from rowsieve.llm.packing import pack_sequences
 from rowsieve.llm.substring_dedup import remove_repeated_passages
 from rowsieve.llm.suffix_dedup import remove_repeated_strings
@@ -39,3 +40,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What removing each passage of 20 words that occurred earlier leaves of every document."""
     found = remove_repeated_passages(table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang", held_out(F.col("doc_id"), 4).alias("held_out"))
+    found = identify_language(docs, learn_profiles(docs.where(~F.col("held_out"))))
+    return found.select("doc_id", "held_out", "lang_pred", "score")
