@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsieve.llm.exact_dedup import find_copies
 from rowsieve.llm.language_id import held_out, identify_language, learn_profiles
+from rowsieve.llm.lm_scoring import score_texts
 from rowsieve.llm.packing import pack_sequences
 from rowsieve.llm.substring_dedup import remove_repeated_passages
 from rowsieve.llm.suffix_dedup import remove_repeated_strings
@@ -47,3 +49,9 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang", held_out(F.col("doc_id"), 4).alias("held_out"))
     found = identify_language(docs, learn_profiles(docs.where(~F.col("held_out"))))
     return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is, learned from six sevenths of them."""
+    found = score_texts(table(spark, folder, "documents"), learn=lambda i: zlib.crc32(str(i).encode()) % 7 != 2)
+    return found.withColumn("held_out", held_out(F.col("doc_id"), 7)).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
