@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rowsieve.llm.exact_dedup import find_copies
 from rowsieve.llm.language_id import held_out, identify_language, learn_profiles
 from rowsieve.llm.lm_scoring import score_texts
+from rowsieve.llm.near_copies import find_near_copies
 from rowsieve.llm.packing import pack_sequences
 from rowsieve.llm.substring_dedup import remove_repeated_passages
 from rowsieve.llm.suffix_dedup import remove_repeated_strings
@@ -55,3 +56,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable every document is, learned from six sevenths of them."""
     found = score_texts(table(spark, folder, "documents"), learn=lambda i: zlib.crc32(str(i).encode()) % 7 != 2)
     return found.withColumn("held_out", held_out(F.col("doc_id"), 7)).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of every document: four fifths of their five-word groups in common."""
+    return find_near_copies(table(spark, folder, "documents"))
