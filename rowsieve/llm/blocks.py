@@ -2,7 +2,7 @@
 
 Finding repeats among billions of text windows needs every window's hash to meet
 its equals. A row per window would cost far more than the text itself. Here a
-block of documents (about 2 MB of text, one row) sorts its distinct hashes into
+block of documents (about 1 MB of text, one row) sorts its distinct hashes into
 buckets and sends one array for each; a bucket answers with one bit or number for
 each hash. A hash that a third of all documents hold is sent once by each block,
 so no bucket grows with it, and texts stay in their blocks.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rowsieve.llm.staging import id_and_text, stage
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 BUCKET_BYTES = 16 << 20
 NO_ID = np.iinfo(np.int64).min
 BLOCK_SCHEMA = "block long, ids binary, sizes binary, raw long, text binary"

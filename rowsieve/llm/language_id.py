@@ -9,16 +9,17 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from rowsieve.llm.blocks import slices, text_arrays
 from rowsieve.llm.rolling import mix
 
 LONGEST = 3  # letters in a group; three code points fill 63 bits
 UNKNOWN = "und"
+SLICE = 1 << 19  # bytes of text whose groups are sorted together
 
 
 @cache
@@ -66,7 +67,7 @@ def learn_profiles(docs: DataFrame, size: int = 300, lang_col: str = "lang", tex
         for batch in batches:
             offsets, data = text_arrays(batch["text"])
             langs = np.array(batch["lang"].to_pylist(), dtype=object)
-            for a, b in slices(offsets):
+            for a, b in slices(offsets, SLICE):
                 groups, of = _groups(data[offsets[a] : offsets[b]].tobytes(), np.diff(offsets[a : b + 1]))
                 for lang in set(langs[a:b]):
                     parts = seen.setdefault(lang, [])
@@ -127,16 +128,18 @@ def identify_language(docs: DataFrame, profiles: DataFrame, size: int = 300, tex
         best[doc[first]], score[doc[first]] = total.argmin(axis=1), 1 - total.min(axis=1)
         return best, score
 
-    @F.pandas_udf("struct<lang_pred:string,score:double>")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        offsets, data = text_arrays(pa.array(texts, pa.large_string(), from_pandas=True))
-        found = [nearest(data[offsets[a] : offsets[b]].tobytes(), np.diff(offsets[a : b + 1])) for a, b in slices(offsets)]
-        best, score = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int), np.zeros(0))
-        return pd.DataFrame({"lang_pred": np.array([*langs, UNKNOWN], dtype=object)[best], "score": score})
-
     names = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    out = docs.withColumn("_found", predict(F.col(text_col).cast("string")))
-    return out.select(*names, "_found.lang_pred", "_found.score")
+    schema = StructType([*docs.select(names).schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offsets, data = text_arrays(batch["_text"])
+            found = [nearest(data[offsets[a] : offsets[b]].tobytes(), np.diff(offsets[a : b + 1])) for a, b in slices(offsets, SLICE)]
+            best, score = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int), np.zeros(0))
+            chosen = pa.array([*langs, UNKNOWN]).take(pa.array(np.where(best < 0, len(langs), best)))
+            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(len(names))), chosen, pa.array(score)], [*names, "lang_pred", "score"])
+
+    return docs.select(*names, F.col(text_col).cast("string").alias("_text")).mapInArrow(predict, schema)
 
 
 def held_out(id_col: Column, modulus: int, remainder: int = 2) -> Column:
