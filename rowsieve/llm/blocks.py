@@ -66,7 +66,7 @@ def slices(offsets: np.ndarray, most: int = BLOCK_BYTES) -> Iterator[tuple[int,
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 32
+    number = TaskContext.get().partitionId() << 24
     waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     def made() -> pa.RecordBatch:

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from rowsieve.llm.exact_dedup import find_copies
 from rowsieve.llm.language_id import held_out, identify_language, learn_profiles
+from rowsieve.llm.line_dedup import remove_aligned_lines
 from rowsieve.llm.lm_scoring import score_texts
 from rowsieve.llm.near_copies import find_near_copies
+from rowsieve.llm.neighbours import nearest
 from rowsieve.llm.packing import pack_sequences
+from rowsieve.llm.pieces import encode_pieces
 from rowsieve.llm.substring_dedup import remove_repeated_passages
 from rowsieve.llm.suffix_dedup import remove_repeated_strings
 from rowsieve.session import configure
@@ -61,3 +64,18 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every document: four fifths of their five-word groups in common."""
     return find_near_copies(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as piece ids, and the text they decode to."""
+    return encode_pieces(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def aligned_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines aligned with an earlier one."""
+    return remove_aligned_lines(table(spark, folder, "documents"))
