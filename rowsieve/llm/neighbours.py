@@ -18,20 +18,12 @@ from pyspark.sql import functions as F
 
 from rowsieve.llm.staging import stage
 
-SHARD = 65_536  # vectors in one graph
+SHARD = 12_288  # vectors in one graph
 QUERIES = 500  # searched together
 CHUNK = 256
 GRAPH = "id long, shard long, near array<long>, close array<float>"
 
 
-def _best(ids: np.ndarray, close: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``most`` closest distinct ids."""
-    ids, first = np.unique(ids, return_index=True)
-    close = close[first]
-    order = np.argsort(-close, kind="stable")[:most]
-    return ids[order], close[order]
-
-
 def _lists(column: pa.Array, width: int, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=kind).reshape(-1, width)
 
@@ -70,10 +62,20 @@ def _introduce(width: int, most: int) -> Callable:
 
 
 def _merge(most: int) -> Callable:
+    """Of each vector's lists, the ``most`` closest distinct ids."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [_best(np.concatenate(n), np.concatenate(c), most) for n, c in zip(batch["near"].to_pylist(), batch["close"].to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["shard"], pa.array([n for n, _ in rows], pa.list_(pa.int64())), pa.array([c for _, c in rows], pa.list_(pa.float32()))], ["id", "shard", "near", "close"])
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
+            lists = batch["near"].flatten()
+            sizes = np.diff(np.concatenate([[0], np.cumsum(np.diff(lists.offsets.to_numpy()))])[batch["near"].offsets.to_numpy() - batch["near"].offsets[0].as_py()])
+            row, ids, close = np.repeat(np.arange(len(sizes)), sizes), lists.flatten().to_numpy(), batch["close"].flatten().flatten().to_numpy()
+            order = np.lexsort((ids, row))
+            order = order[np.concatenate([[True], (ids[order][1:] != ids[order][:-1]) | (row[order][1:] != row[order][:-1])])] if len(order) else order
+            order = order[np.lexsort((-close[order], row[order]))]
+            row = row[order]
+            keep = np.arange(len(row)) - np.searchsorted(row, row) < most
+            cuts = pa.array(np.searchsorted(row[keep], np.arange(len(sizes) + 1)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["shard"], pa.ListArray.from_arrays(cuts, pa.array(ids[order][keep])), pa.ListArray.from_arrays(cuts, pa.array(close[order][keep]))], ["id", "shard", "near", "close"])
 
     return run
 
@@ -83,7 +85,7 @@ def _merged(found: DataFrame, most: int) -> DataFrame:
     return lists.mapInArrow(_merge(most), GRAPH)
 
 
-def build_graph(vectors: DataFrame, width: int, degree: int = 20, trees: int = 6, rounds: int = 5) -> DataFrame:
+def build_graph(vectors: DataFrame, width: int, degree: int = 20, trees: int = 6, rounds: int = 4) -> DataFrame:
     """Neighbour lists (id, shard, near, close) for ``vectors`` (id, shard, vector as 16-bit floats)."""
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +156,7 @@ def nearest(vectors: DataFrame, queries: Column, most: int = 20, degree: int = 2
     not its own neighbour; ties go to the smaller id. Rows without an id and
     vectors that are null, zero, of another than the most common size or hold
     null or non-finite components take no part. Equal vectors are one point of
-    the graph. The search is approximate; a graph holds up to 65,536 vectors, and
+    the graph. The search is approximate; a graph holds about 12,000 vectors, and
     each query walks them all.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"), F.coalesce(queries, F.lit(False)).alias("asks")).where("id is not null")
