@@ -70,16 +70,21 @@ def _slash_forms(s: Column):
     return ymd, mdy
 
 
+def _with_seconds(s: Column) -> Column:
+    """Spark's cast wants seconds before a zone: 10:00Z becomes 10:00:00Z."""
+    return F.regexp_replace(s, r"([T ][0-9]{1,2}:[0-9]{2})(Z|[+-][0-9]{2}:?[0-9]{2})$", "$1:00$2")
+
+
 def timestamp_from_stripped(s: Column) -> Column:
     """``parse_mixed_timestamp`` for text that is already stripped."""
-    iso = F.when(s.rlike(ISO_DATETIME), s.try_cast("timestamp"))
+    iso = F.when(s.rlike(ISO_DATETIME), _with_seconds(s).try_cast("timestamp"))
     ymd, mdy = _slash_forms(s)
     return F.coalesce(iso, ymd, mdy)
 
 
 def date_from_stripped(s: Column) -> Column:
     """``parse_mixed_date`` for text that is already stripped."""
-    iso = F.when(s.rlike(ISO_DATETIME), s.try_cast("timestamp_ntz"))
+    iso = F.when(s.rlike(ISO_DATETIME), _with_seconds(s).try_cast("timestamp_ntz"))
     ymd, mdy = _slash_forms(s)
     compact = F.when(s.rlike(COMPACT_YMD), F.try_to_date(s, "yyyyMMdd"))
     return F.coalesce(F.to_date(iso), F.to_date(ymd), F.to_date(mdy), compact)

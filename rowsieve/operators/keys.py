@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsieve.session import store_once
+
 
 def distinct_keys(parent: DataFrame, key: str, alias: str = "_parent_key") -> DataFrame:
     """The distinct non-null values of ``parent[key]``, as column ``alias``."""
@@ -15,13 +17,11 @@ def flag_parent_match(child: DataFrame, child_key: Column, parent: DataFrame, pa
     """Add boolean ``flag``: does the child's key occur among the parent's keys?
 
     One left join against the parent's distinct keys, so child rows never
-    multiply and a NULL key never matches. The join strategy is left to the
-    planner and adaptive execution: a small key set is broadcast on its
-    measured size, a large one is sort-merge joined, and a key held by many
-    child rows (a reseller account) is split by the skew-join rule because
-    the parent side has a single row per key.
+    multiply and a NULL key never matches. The keys are stored first: a small
+    table of them is broadcast on its size, and next to a large one a key held by
+    many child rows (a reseller account) can be split over several tasks.
     """
-    keys = distinct_keys(parent, parent_key, "_parent_key").withColumn("_parent_hit", F.lit(True))
+    keys = store_once(distinct_keys(parent, parent_key, "_parent_key").withColumn("_parent_hit", F.lit(True)), "keys")
     joined = child.join(keys, child_key == F.col("_parent_key"), "left")
     return joined.withColumn(flag, F.coalesce(F.col("_parent_hit"), F.lit(False))).drop(
         "_parent_key", "_parent_hit"

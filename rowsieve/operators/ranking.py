@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowsieve.session import store_once
+
 
 def global_ranks(
     df: DataFrame,
@@ -51,7 +53,8 @@ def global_ranks(
         .groupBy("_m", "_v")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    ranged = hist.repartitionByRange(n, F.col("_m"), order).withColumn("_pid", F.spark_partition_id())
+    # Stored once: range bounds are sampled anew each time the histogram is partitioned.
+    ranged = store_once(hist.repartitionByRange(n, F.col("_m"), order).withColumn("_pid", F.spark_partition_id()), "histogram")
     before = Window.partitionBy("_pid", "_m").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     totals = ranged.groupBy("_pid", "_m").agg(F.sum("_n").alias("_pn"))

@@ -243,18 +243,3 @@ def quarantine_breakdown(q_customers: DataFrame, q_orders: DataFrame, q_items: D
         .select("entity", "quarantine_reason", "rejected_rows")
         .orderBy("entity", F.desc("rejected_rows"), "quarantine_reason")
     )
-
-
-# View name -> (builder key, output columns). Builders live in rowsieve.plans.catalog.
-VIEW_COLUMNS = {
-    "v_daily_metrics": ("order_date", "date", "orders_count", "total_revenue", "average_order_value"),
-    "v_top_customers": (
-        "customer_id", "full_name", "email", "country_code", "lifetime_spend", "order_count", "spend_rank",
-    ),
-    "v_top_skus": ("sku", "category", "revenue", "units_sold", "order_count", "revenue_rank", "units_rank"),
-    "v_dq_duplicate_emails": ("email", "duplicate_count", "customer_ids", "earliest_signup", "latest_signup"),
-    "v_dq_orders_missing_customer": ("order_id", "customer_id", "order_ts", "status", "total_amount"),
-    "v_dq_invalid_order_items": ("order_id", "line_no", "sku", "quantity", "unit_price", "category"),
-    "v_dq_invalid_order_status": ("order_id", "customer_id", "order_ts", "status", "total_amount", "currency"),
-    "v_quarantine_summary": ("entity", "quarantine_reason", "rejected_rows", "first_seen", "last_seen"),
-}

@@ -38,22 +38,6 @@ class Landing:
     order_items: DataFrame
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input over the cluster's cores when its scan has fewer splits.
-
-    Parsing text is CPU work per row; a landing table stored in one or two
-    files would otherwise be typed by one or two tasks. Large inputs already
-    scan as many splits and are returned unchanged, so no shuffle is added at
-    scale. Rows are hash-partitioned on their position within the scan split,
-    which spreads them evenly (repeated rows included) and is the same when a
-    task is retried; round-robin would need a sort per partition for that.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.monotonically_increasing_id())
-    return df
-
-
 def read_landing(spark: SparkSession, landing_dir: str) -> Landing:
     """Open ``raw_customers``, ``raw_order_lines`` and ``raw_order_items`` Parquet
     tables under ``landing_dir``."""
@@ -61,7 +45,7 @@ def read_landing(spark: SparkSession, landing_dir: str) -> Landing:
 
     def table(name, schema):
         df = spark.read.parquet(f"{base}/{name}.parquet")
-        return spread(df.select(*[_text_or_null(df, f.name) for f in schema.fields]))
+        return df.select(*[_text_or_null(df, f.name) for f in schema.fields])
 
     return Landing(
         customers=table("raw_customers", RAW_CUSTOMERS),
@@ -94,12 +78,8 @@ def scan_order_items(records: DataFrame) -> DataFrame:
     return csv_records(records, ORDER_ITEM_COLUMNS)
 
 
-def _number_token(line: Column, key: str) -> Column:
-    # The text of a JSON number stored under "key", exactly as written. A quoted
-    # key followed by a colon can only be an object key, never part of a string
-    # value, because quotes inside JSON strings are escaped.
-    token = F.regexp_extract(line, rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1)
-    return F.when(token != "", token)
+# A key with its colon, then a number: the number gets quotes, so that its text stays as written.
+KEY_AND_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+"\s*:\s*)(-?[0-9][0-9.eE+\-]*)'
 
 
 def scan_order_lines(lines: DataFrame) -> DataFrame:
@@ -107,42 +87,29 @@ def scan_order_lines(lines: DataFrame) -> DataFrame:
 
     A JSON string gives its decoded content, a number its text as written
     (``250.50`` stays ``250.50``), ``true``/``false`` their names, and null or an
-    absent key gives NULL. Other keys are ignored. A line that is not a JSON
-    object fails the job, as a corrupt landing file should.
-
-    The JSON parser renders numbers in its own way (``250.5``), so where the
-    parsed value is numeric the number's own text is taken from the line.
+    absent key gives NULL. Other keys are ignored, nested ones too. A line that is
+    not exactly one JSON object fails the job, as a corrupt landing file should,
+    even when the rows are only counted.
     """
-    line = F.col("line")
-    is_object = F.coalesce(line.rlike(r"^\s*\{"), F.lit(False))
-    checked = lines.select(
-        F.when(is_object, line)
-        .otherwise(F.raise_error(F.concat(F.lit("order line is not a JSON object in "), F.col("source_file"))))
-        .alias("_line"),
-        F.col("source_file"),
-    )
-    parsed = checked.select(
-        "_line", F.from_json("_line", RAW_ORDERS_NO_SOURCE, {"mode": "FAILFAST"}).alias("_f"), "source_file"
-    )
-    fields = []
-    for k in ORDER_COLUMNS:
-        value = F.col("_f")[k]
-        numeric = F.coalesce(value.rlike("^-?[0-9]"), F.lit(False))
-        fields.append(F.when(numeric, F.coalesce(_number_token(F.col("_line"), k), value)).otherwise(value).alias(k))
-    return parsed.select(*fields, F.col("source_file"))
-
-
-RAW_ORDERS_NO_SOURCE = "order_id string, customer_id string, order_ts string, status string, total_amount string, currency string"
+    fields = ", ".join(f"{k}: string" for k in ORDER_COLUMNS)
+    quoted = F.concat(F.lit("["), F.regexp_replace("line", KEY_AND_NUMBER, r'$1"$2"'), F.lit("]"))
+    parsed = lines.select(F.from_json(quoted, f"array<struct<{fields}>>", {"mode": "FAILFAST"}).alias("_found"), "source_file")
+    message = F.concat(F.lit("order line is not one JSON object in "), F.coalesce("source_file", F.lit("?")))
+    one = F.coalesce((F.size("_found") == 1) & F.col("_found")[0].isNotNull(), F.lit(False))
+    checked = parsed.where(F.when(one, F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
+    return checked.select(*[F.col("_found")[0][k].alias(k) for k in ORDER_COLUMNS], "source_file")
 
 
 def read_customers_csv(spark: SparkSession, path) -> DataFrame:
-    """Read headered customer CSV files as text, selecting columns by header name."""
-    return scan_customers(_read_csv(spark, path))
+    """Read headered customer CSV files as text; a file whose header
+    names other columns, or the same ones in another order, fails the read."""
+    return scan_customers(_read_csv(spark, path, CUSTOMER_COLUMNS))
 
 
 def read_order_items_csv(spark: SparkSession, path) -> DataFrame:
-    """Read headered order item CSV files as text, selecting columns by header name."""
-    return scan_order_items(_read_csv(spark, path))
+    """Read headered order item CSV files as text; a file whose header
+    names other columns, or the same ones in another order, fails the read."""
+    return scan_order_items(_read_csv(spark, path, ORDER_ITEM_COLUMNS))
 
 
 def read_orders_jsonl(spark: SparkSession, path) -> DataFrame:
@@ -160,15 +127,10 @@ def read_order_lines_jsonl(spark: SparkSession, path) -> DataFrame:
     )
 
 
-def _read_csv(spark: SparkSession, path) -> DataFrame:
-    # Header names decide the columns; without inference every column is text.
-    # An explicit schema would bind by position and silently misplace columns.
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .csv(path)
-    )
+def _read_csv(spark: SparkSession, path, columns) -> DataFrame:
+    # Spark binds a schema by position; without enforceSchema it also compares the names of each file's header.
+    text = ", ".join(f"{c} string" for c in columns)
+    df = spark.read.schema(text).option("header", True).option("enforceSchema", False).option("escape", '"').csv(path)
     return df.select("*", F.col("_metadata.file_path").alias("source_file"))
 
 

@@ -45,22 +45,13 @@ from rowsieve.settings import DEFAULT_SETTINGS, EtlSettings
 from rowsieve.sources.landing import read_landing, scan_customers, scan_order_items, scan_order_lines
 
 
-def landing_stream(
-    spark: SparkSession,
-    folder: str,
-    schema,
-    glob: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
-    recursive: bool = False,
-) -> DataFrame:
-    """Stream the Parquet files under ``folder`` whose names match ``glob`` as they
-    arrive; with ``recursive``, also those in sub-folders (one per delivery)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
+def landing_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet table at ``path`` as its files arrive: one file, or a
+    folder of part files with any names, those in sub-folders included."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -165,7 +156,7 @@ def stream_clean_orders_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     configure(spark)
     work = _scratch(spark, "stream-orders")
     customers = settle_clean_customers(spark, landing_dir, f"{work}/customers", DEFAULT_SETTINGS)
-    lines = landing_stream(spark, landing_dir, RAW_ORDER_LINES, "raw_order_lines.parquet")
+    lines = landing_stream(spark, f"{landing_dir}/raw_order_lines.parquet", RAW_ORDER_LINES)
     stream_clean_orders(spark, lines, customers, f"{work}/out", f"{work}/checkpoint")
     return _read_table(spark, f"{work}/out/orders", CLEAN_DEFS["orders"].schema)
 
@@ -175,7 +166,7 @@ def stream_daily_metrics_job(spark: SparkSession, landing_dir: str) -> DataFrame
     configure(spark)
     work = _scratch(spark, "stream-daily")
     customers = settle_clean_customers(spark, landing_dir, f"{work}/customers", DEFAULT_SETTINGS)
-    lines = landing_stream(spark, landing_dir, RAW_ORDER_LINES, "raw_order_lines.parquet")
+    lines = landing_stream(spark, f"{landing_dir}/raw_order_lines.parquet", RAW_ORDER_LINES)
     stream_daily_metrics(spark, lines, customers, f"{work}/daily", f"{work}/checkpoint")
     return latest_daily_metrics(spark, f"{work}/daily")
 
@@ -190,7 +181,7 @@ def stream_quarantine_summary_job(spark: SparkSession, landing_dir: str) -> Data
 
     # Customers: stage the arriving records, then tag the settled set once.
     staged = f"{work}/staged_customers"
-    customer_stream = landing_stream(spark, landing_dir, RAW_CUSTOMERS, "raw_customers.parquet")
+    customer_stream = landing_stream(spark, f"{landing_dir}/raw_customers.parquet", RAW_CUSTOMERS)
     _run_to_end(
         customer_stream,
         lambda batch, batch_id: _write_batch(batch, staged, batch_id),
@@ -201,11 +192,11 @@ def stream_quarantine_summary_job(spark: SparkSession, landing_dir: str) -> Data
     tagged_sink("customers", out, now)(tagged_customers, 0)
     customers = _read_table(spark, f"{out}/customers", CLEAN_DEFS["customers"].schema)
 
-    lines = landing_stream(spark, landing_dir, RAW_ORDER_LINES, "raw_order_lines.parquet")
+    lines = landing_stream(spark, f"{landing_dir}/raw_order_lines.parquet", RAW_ORDER_LINES)
     stream_clean_orders(spark, lines, customers, out, f"{work}/checkpoint/orders", ingested_at=now)
     orders = _read_table(spark, f"{out}/orders", CLEAN_DEFS["orders"].schema)
 
-    items = landing_stream(spark, landing_dir, RAW_ORDER_ITEMS, "raw_order_items.parquet")
+    items = landing_stream(spark, f"{landing_dir}/raw_order_items.parquet", RAW_ORDER_ITEMS)
     tagged_items = tag_order_items(scan_order_items(items), orders)
     _run_to_end(tagged_items, tagged_sink("order_items", out, now), f"{work}/checkpoint/order_items")
 

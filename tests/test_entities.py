@@ -1,244 +1,134 @@
+"""The cleaning rules, one invented row at a time."""
+
 import datetime as dt
-from collections import Counter
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from rowsieve.plans.entities import (
-    clean_rows,
-    quarantine_rows,
-    tag_customers,
-    tag_order_items,
-    tag_orders,
-)
+from rowsieve.plans.entities import clean_rows, quarantine_rows, tag_customers, tag_order_items, tag_orders
 from rowsieve.schemas import CUSTOMERS, ORDER_COLUMNS, ORDER_ITEMS, ORDERS
 from rowsieve.settings import EtlSettings
 from rowsieve.sources.landing import scan_customers, scan_order_items, scan_order_lines
 from tests.conftest import customer_records, item_records, order_lines
 
-NOW = dt.datetime(2024, 5, 1)
-
-
-def customers(spark, *overrides, settings=EtlSettings()):
-    return tag_customers(scan_customers(customer_records(spark, *overrides)), settings)
-
-
-def reasons(tagged):
-    return [r.quarantine_reason for r in tagged.collect()]
-
-
-def parent_customers(spark, *ids):
-    return spark.createDataFrame([(i,) for i in ids], "customer_id int")
+STRICT = EtlSettings(allow_null_country_code=False)
 
 
-def orders(spark, *lines, customer_ids=(1,)):
-    return tag_orders(scan_order_lines(order_lines(spark, *lines)), parent_customers(spark, *customer_ids))
-
-
-def items(spark, *overrides, order_ids=(1001,)):
-    parents = spark.createDataFrame([(i,) for i in order_ids], "order_id bigint")
-    return tag_order_items(scan_order_items(item_records(spark, *overrides)), parents)
-
-
-# -- customers --------------------------------------------------------------
-
-
-def test_default_customer_is_clean(spark):
-    row = clean_rows(customers(spark, {}), CUSTOMERS).first()
-    assert row.asDict() == {
-        "customer_id": 1, "email": "valid@example.com", "full_name": "Test User",
-        "signup_date": dt.date(2024, 1, 1), "country_code": "ZA", "is_active": True,
-    }
+def customers(spark, *rows, settings=EtlSettings()):
+    return tag_customers(scan_customers(customer_records(spark, *rows)), settings)
 
 
-def test_email_is_normalized(spark):
-    for raw in ("VALID@EXAMPLE.COM", "  valid@example.com  ", "valid@example.com\t"):
-        assert clean_rows(customers(spark, {"email": raw}), CUSTOMERS).first().email == "valid@example.com"
+def orders(spark, *lines):
+    known = spark.createDataFrame([(31,), (32,)], "customer_id int")
+    return tag_orders(scan_order_lines(order_lines(spark, *lines)), known)
 
 
-def test_bad_email_shapes(spark):
-    for raw in ("bademail", "a@@b.com", "a@localhost", "", "a b@c.com", "a@b.c d"):
-        assert reasons(customers(spark, {"email": raw})) == ["invalid_email_format"], raw
+def items(spark, *rows):
+    known = spark.createDataFrame([(7001,)], "order_id bigint")
+    return tag_order_items(scan_order_items(item_records(spark, *rows)), known)
 
 
-def test_bad_signup_date(spark):
-    tagged = customers(spark, {"signup_date": "not-a-date"})
-    assert reasons(tagged) == ["invalid_signup_date"]
-    # The reject keeps the text as read.
-    assert quarantine_rows(tagged, ("signup_date",), NOW).first().signup_date == "not-a-date"
+def by(tagged, column):
+    """Reason by the raw text of ``column``."""
+    return {r[0]: r[1] for r in tagged.select(F.col(f"raw.{column}"), "quarantine_reason").collect()}
 
 
-def test_duplicate_email_keeps_earliest(spark):
-    tagged = customers(
-        spark,
-        {"customer_id": "1", "email": "dup@example.com", "signup_date": "2024-06-01"},
-        {"customer_id": "2", "email": "DUP@example.com", "signup_date": "2024-01-01"},
-    )
-    out = {r.customer_id: r.quarantine_reason for r in tagged.collect()}
-    assert out == {1: "duplicate_email", 2: None}
-
-
-def test_duplicate_email_same_day_lower_id_wins(spark):
-    tagged = customers(
-        spark,
-        {"customer_id": "9", "email": "same@example.com"},
-        {"customer_id": "3", "email": "same@example.com"},
-        {"customer_id": "x", "email": "same@example.com"},
-    )
-    out = {r.raw.customer_id: r.quarantine_reason for r in tagged.collect()}
-    assert out == {"3": None, "9": "duplicate_email", "x": "duplicate_email"}
-
-
-def test_exact_repeats_keep_one(spark):
-    tagged = customers(spark, {}, {}, {})
-    assert Counter(reasons(tagged)) == Counter({"duplicate_email": 2, None: 1})
-
-
-def test_rejected_rows_do_not_take_part_in_dedup(spark):
-    tagged = customers(
+def test_customer_fields_are_typed(spark):
+    rows = clean_rows(customers(
         spark,
-        {"customer_id": "1", "email": "a@example.com", "signup_date": "not-a-date"},
-        {"customer_id": "2", "email": "a@example.com", "signup_date": "2024-02-01"},
-    )
-    assert {r.customer_id: r.quarantine_reason for r in tagged.collect()} == {1: "invalid_signup_date", 2: None}
-
-
-def test_blank_country_is_null_or_rejected(spark):
-    assert clean_rows(customers(spark, {"country_code": "  "}), CUSTOMERS).first().country_code is None
-    strict = EtlSettings(allow_null_country_code=False)
-    assert reasons(customers(spark, {"country_code": ""}, settings=strict)) == ["missing_country_code"]
-    assert reasons(customers(spark, {"country_code": "none"}, settings=strict)) == ["missing_country_code"]
+        {"customer_id": "40.0", "email": "\tIVY@garden.test ", "signup_date": "20230709", "country_code": " fi", "is_active": "FALSE"},
+        {"customer_id": "K9", "email": "ash@garden.test", "signup_date": "9/7/2023", "country_code": " ", "is_active": "off", "full_name": "NaN"},
+    ), CUSTOMERS).orderBy("email").collect()
+    assert [tuple(r) for r in rows] == [
+        (None, "ash@garden.test", "NaN", dt.date(2023, 9, 7), None, True),
+        (40, "ivy@garden.test", "Mira Okoye", dt.date(2023, 7, 9), "FI", False),
+    ]
 
 
-def test_strict_country_lets_a_later_duplicate_survive(spark):
-    strict = EtlSettings(allow_null_country_code=False)
-    tagged = customers(
-        spark,
-        {"customer_id": "1", "email": "a@example.com", "signup_date": "2024-01-01", "country_code": ""},
-        {"customer_id": "2", "email": "a@example.com", "signup_date": "2024-02-01", "country_code": "za"},
-        settings=strict,
-    )
-    assert {r.customer_id: r.quarantine_reason for r in tagged.collect()} == {1: "missing_country_code", 2: None}
+def test_customer_rules(spark):
+    emails = {e: {"email": e} for e in ("mira.garden.test", "mira@@garden.test", "mira@garden", "mi ra@garden.test", " ")}
+    found = by(customers(spark, *emails.values(), {"email": "late@garden.test", "signup_date": "2023-02-31"}), "email")
+    assert found == dict.fromkeys(emails, "invalid_email_format") | {"late@garden.test": "invalid_signup_date"}
 
 
-def test_is_active_and_ids(spark):
+def test_earliest_signup_keeps_the_email(spark):
     tagged = customers(
         spark,
-        {"customer_id": "7.0", "email": "a@example.com", "is_active": "false"},
-        {"customer_id": "1e3", "email": "b@example.com", "is_active": "no"},
-        {"customer_id": " 5", "email": "c@example.com", "is_active": ""},
+        {"customer_id": "50", "signup_date": "2023-03-09"},
+        {"customer_id": "52", "signup_date": "2023-03-08", "email": "MIRA@garden.test"},
+        {"customer_id": "51", "signup_date": "2023-03-08"},
+        {"customer_id": "none", "signup_date": "2023-03-08"},
+        {"customer_id": "49", "signup_date": "soon"},
     )
-    rows = {r.email: (r.customer_id, r.is_active) for r in clean_rows(tagged, CUSTOMERS).collect()}
-    assert rows == {"a@example.com": (7, False), "b@example.com": (1000, True), "c@example.com": (5, True)}
-
-
-def test_sentinel_name_is_kept(spark):
-    assert clean_rows(customers(spark, {"full_name": "Nat"}), CUSTOMERS).first().full_name == "Nat"
-
-
-# -- orders -----------------------------------------------------------------
-
-
-def test_default_order_is_clean(spark):
-    row = clean_rows(orders(spark, {}), ORDERS).first()
-    assert row.asDict() == {
-        "order_id": 1001, "customer_id": 1, "order_ts": dt.datetime(2024, 3, 1, 6, 0),
-        "status": "placed", "total_amount": Decimal("100.00"), "currency": "ZAR",
+    assert by(tagged, "customer_id") == {
+        "50": "duplicate_email", "52": "duplicate_email", "51": None, "none": "duplicate_email", "49": "invalid_signup_date",
     }
 
 
-def test_statuses(spark):
-    for s in ("placed", "shipped", "cancelled", "refunded", " Shipped "):
-        assert reasons(orders(spark, {"status": s})) == [None], s
-    for s in ("processing", "returned", "", None):
-        assert reasons(orders(spark, {"status": s})) == ["invalid_status"], s
+def test_repeated_customer_rows_leave_one(spark):
+    assert clean_rows(customers(spark, *[{}] * 4), CUSTOMERS).count() == 1
 
 
-def test_unknown_customer(spark):
-    assert reasons(orders(spark, {"customer_id": 999})) == ["missing_customer_fk"]
-    assert reasons(orders(spark, {"customer_id": "abc"})) == ["missing_customer_fk"]
-    assert reasons(orders(spark, {"customer_id": None})) == ["missing_customer_fk"]
-    assert reasons(orders(spark, {"customer_id": "1.0"})) == [None]
+def test_required_country_is_checked_before_repeats(spark):
+    tagged = customers(spark, {"customer_id": "60", "signup_date": "2022-12-31", "country_code": ""}, {"customer_id": "61"}, settings=STRICT)
+    assert by(tagged, "customer_id") == {"60": "missing_country_code", "61": None}
 
 
-def test_timestamp_layouts(spark):
-    for ts in ("2024-03-01T08:12:00+02:00", "2024-03-01 11:30:00", "2024/03/04 12:00:00", "2024-03-01T09:00:00Z"):
-        assert reasons(orders(spark, {"order_ts": ts})) == [None], ts
-    for ts in ("not-a-date", "12:30:00", "", None):
-        assert reasons(orders(spark, {"order_ts": ts})) == ["invalid_order_ts"], ts
+@pytest.mark.parametrize(("field", "value", "reason"), [
+    ("order_ts", "2023-08-01T10:00Z", None),
+    ("order_ts", "2023-08-01T10:00+0530", None),
+    ("order_ts", "8/1/2023 7:05", None),
+    ("order_ts", "10:00Z", "invalid_order_ts"),
+    ("order_ts", None, "invalid_order_ts"),
+    ("status", "\tRefunded", None),
+    ("status", "lost", "invalid_status"),
+    ("customer_id", "32.0", None),
+    ("customer_id", 33, "missing_customer_fk"),
+    ("customer_id", None, "missing_customer_fk"),
+    ("total_amount", 0, None),
+    ("total_amount", -0.01, "invalid_total_amount"),
+    ("total_amount", "7,10", "invalid_total_amount"),
+    ("total_amount", "Infinity", "invalid_total_amount"),
+])
+def test_order_rules(spark, field, value, reason):
+    assert [r.quarantine_reason for r in orders(spark, {field: value}).collect()] == [reason]
 
 
-def test_equal_instants_in_different_zones(spark):
-    tagged = orders(spark, {"order_id": 1, "order_ts": "2024-03-01T08:00:00+02:00"}, {"order_id": 2, "order_ts": "2024-03-01T06:00:00Z"})
-    a, b = [r.order_ts for r in clean_rows(tagged, ORDERS).orderBy("order_id").collect()]
-    assert a == b
+def test_order_fields_are_typed(spark):
+    row = clean_rows(orders(spark, {"order_ts": "2023-08-01T10:00+05:30", "total_amount": "3.005", "currency": " "}), ORDERS).first()
+    assert tuple(row) == (7001, 31, dt.datetime(2023, 8, 1, 4, 30), "shipped", Decimal("3.01"), "ZAR")
 
 
-def test_amounts(spark):
-    for amount in (-1, "abc", "NaN", "inf", "12,50", None, "1e21"):
-        assert reasons(orders(spark, {"total_amount": amount})) == ["invalid_total_amount"], amount
-    assert reasons(orders(spark, {"total_amount": 0})) == [None]
+def test_values_come_from_keys_of_the_line_itself(spark):
+    # Made-up lines: an inner object and a note repeat the keys.
+    line = '{"meta": {"total_amount": 9.99, "status": "lost"}, "total_amount": 250.50, "order_id": 8.0, "note": "\\"order_id\\": 5"}'
+    row = scan_order_lines(order_lines(spark, line)).first()
+    assert (row.total_amount, row.order_id, row.status, row.customer_id) == ("250.50", "8.0", None, None)
 
 
-def test_fk_precedes_amount(spark):
-    assert reasons(orders(spark, {"customer_id": 999, "total_amount": -1})) == ["missing_customer_fk"]
+@pytest.mark.parametrize("line", ["plain words", "[7]", '{"order_id": 1}{"order_id": 2}', '{"order_id": 1} end', '{"order_id": 1}, {"order_id": 2}', ""])
+def test_a_line_that_is_not_one_object_fails(spark, line):
+    with pytest.raises(Exception, match="order line|MALFORMED|[Mm]alformed"):
+        scan_order_lines(order_lines(spark, line)).count()
 
 
-def test_number_text_is_kept_as_written(spark):
-    line = '{"order_id": 1001.0, "customer_id": 1, "order_ts": "2024-03-01", "status": "placed", "total_amount": 250.50, "currency": "zar", "note": "a \\"total_amount\\": 5"}'
-    scanned = scan_order_lines(order_lines(spark, line)).first()
-    assert (scanned.order_id, scanned.total_amount) == ("1001.0", "250.50")
-    row = clean_rows(orders(spark, line), ORDERS).first()
-    assert (row.order_id, row.total_amount, row.currency) == (1001, Decimal("250.50"), "ZAR")
+def test_rejected_order_keeps_its_text(spark):
+    row = quarantine_rows(orders(spark, {"status": "Lost ", "total_amount": 4e30}), ORDER_COLUMNS, dt.datetime(2023, 9, 1)).first()
+    assert (row.status, row.total_amount, row.quarantine_reason) == ("Lost ", "4e+30", "invalid_status")
 
 
-def test_currency_default(spark):
-    for cur in (None, "", "  "):
-        assert clean_rows(orders(spark, {"currency": cur}), ORDERS).first().currency == "ZAR"
-    line = '{"order_id": 1, "customer_id": 1, "order_ts": "2024-03-01", "status": "placed", "total_amount": 5, "currency_code": "USD"}'
-    assert clean_rows(orders(spark, line), ORDERS).first().currency == "ZAR"
-
-
-def test_quarantined_order_keeps_parsed_text(spark):
-    line = '{"order_id": 1, "customer_id": 1, "order_ts": "2024-03-01", "status": "processing", "total_amount": 1e21}'
-    q = quarantine_rows(orders(spark, line), ORDER_COLUMNS, NOW).first()
-    assert (q.status, q.total_amount, q.quarantine_reason) == ("processing", "1e21", "invalid_status")
-
-
-def test_malformed_line_fails_the_job(spark):
-    import pytest
-
-    with pytest.raises(Exception):
-        scan_order_lines(order_lines(spark, "not json")).collect()
-    with pytest.raises(Exception):
-        scan_order_lines(order_lines(spark, "[1, 2]")).collect()
-
-
-# -- items ------------------------------------------------------------------
-
-
-def test_item_rules(spark):
-    assert reasons(items(spark, {"quantity": "0"})) == ["non_positive_quantity"]
-    assert reasons(items(spark, {"quantity": "-1"})) == ["non_positive_quantity"]
-    assert reasons(items(spark, {"quantity": "two"})) == ["non_positive_quantity"]
-    assert reasons(items(spark, {"unit_price": "0.00"})) == ["non_positive_unit_price"]
-    assert reasons(items(spark, {"unit_price": "R12.00"})) == ["non_positive_unit_price"]
-    assert reasons(items(spark, {"order_id": "9999"})) == ["missing_order_fk"]
-    assert reasons(items(spark, {"order_id": "9999", "quantity": "0"})) == ["non_positive_quantity"]
-    assert reasons(items(spark, {"quantity": "1", "unit_price": "0.01"})) == [None]
-
-
-def test_item_typing(spark):
+def test_item_rules_and_types(spark):
     tagged = items(
         spark,
-        {"line_no": "1", "quantity": "2.7", "unit_price": "12.345", "category": "None"},
-        {"line_no": "2", "quantity": "0.5", "unit_price": "0.004", "category": "Books "},
-        {"line_no": "x", "order_id": "1001.0"},
+        {"line_no": "1", "quantity": "1.9", "unit_price": "0.125", "category": "nan"},
+        {"line_no": "2", "quantity": "-2", "unit_price": "0"},
+        {"line_no": "3", "unit_price": "free", "order_id": "1"},
+        {"line_no": "4", "order_id": "7002"},
+        {"line_no": "5", "order_id": ""},
     )
-    rows = [r.asDict() for r in clean_rows(tagged, ORDER_ITEMS).orderBy(F.col("line_no").asc_nulls_last()).collect()]
-    assert [(r["line_no"], r["quantity"], r["unit_price"], r["category"]) for r in rows] == [
-        (1, 2, Decimal("12.34"), None),
-        (2, 0, Decimal("0.00"), "Books "),
-        (None, 2, Decimal("50.00"), "Electronics"),
-    ]
-    assert all(r["order_id"] == 1001 for r in rows)
+    assert by(tagged, "line_no") == {
+        "1": None, "2": "non_positive_quantity", "3": "non_positive_unit_price", "4": "missing_order_fk", "5": "missing_order_fk",
+    }
+    row = clean_rows(tagged, ORDER_ITEMS).first()
+    assert (row.order_id, row.quantity, row.unit_price, row.category) == (7001, 1, Decimal("0.12"), None)

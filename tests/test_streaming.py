@@ -37,9 +37,17 @@ def test_restart_neither_loses_nor_repeats_lines(spark, sf001, tmp_path):
     for i, part in enumerate(parts):
         # A new landing file arrives; the stream is started again from its checkpoint.
         part.write.parquet(str(inbox / f"delivery-{i}"))
-        stream = orders_stream.landing_stream(spark, str(inbox), RAW_ORDER_LINES, recursive=True)
+        stream = orders_stream.landing_stream(spark, str(inbox), RAW_ORDER_LINES)
         orders_stream.stream_clean_orders(spark, stream, customers, out, ck, ingested_at=now)
     clean = spark.read.parquet(f"{out}/orders").drop("batch_id")
     rejected = spark.read.parquet(f"{out}/quarantine_orders").drop("batch_id")
     assert clean.count() + rejected.count() == lines.count()
     assert multiset(clean.select(*jobs.clean_orders(spark, sf001).columns)) == multiset(jobs.clean_orders(spark, sf001))
+
+
+def test_streams_read_tables_of_part_files(spark, sf001, tmp_path):
+    landing = read_landing(spark, sf001)
+    for name, table in (("customers", landing.customers), ("order_lines", landing.order_lines), ("order_items", landing.order_items)):
+        table.repartition(3).write.parquet(str(tmp_path / f"raw_{name}.parquet"))
+    assert multiset(orders_stream.stream_clean_orders_job(spark, str(tmp_path))) == multiset(jobs.clean_orders(spark, sf001))
+    assert orders_stream.stream_daily_metrics_job(spark, str(tmp_path)).collect() == jobs.daily_metrics(spark, sf001).collect()
