@@ -24,6 +24,7 @@ from rowsieve.llm.staging import stage
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 END = np.uint64(0x5851F42D4C957F2D)  # the key of the token that ends each document
+FIRST_STEPS = 400  # of the first training at least, in as many passes as that takes
 OUT_SCHEMA = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -129,12 +130,15 @@ def score_texts(docs: DataFrame, learn: Callable[[int], bool], span: int = 64, r
                             a += zlib.crc32(f"{turn} {block.ids[d]}".encode()) % (b - a - span + 1)
                             b = a + span
                         waiting += [words[k : min(b, k + 4 * span)] for k in range(a, b, 4 * span)]
-                        while len(waiting) >= 64:
+                        while len(waiting) >= 64 and not whole:
                             trainer.learn(waiting[:64])
                             seen += 64
                             del waiting[:64]
-            if waiting:
-                trainer.learn(waiting)
+            while waiting:
+                for k in range(0, len(waiting), 64):
+                    trainer.learn(waiting[k : k + 64])
+                if not whole or trainer.steps >= FIRST_STEPS:
+                    break
             if seen + len(waiting):
                 yield pa.RecordBatch.from_pydict({"part": [hash(seen) % 64], "n": [float(seen + len(waiting))], "weights": [lm.to_bytes(trainer.w)]})
 
