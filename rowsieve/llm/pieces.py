@@ -45,7 +45,7 @@ class PieceTransducer:
         self.id = {spec.id_to_piece(i): i for i in n if not special(i)}
         self.score = {p: spec.get_score(i) for p, i in self.id.items()}
         self.merging = all(s == int(s) for s in self.score.values())
-        self.longest = max(map(len, self.id))
+        self.begins = {p[:n] for p in self.id for n in range(1, len(p) + 1)}
         if any(MARK in p.lstrip(MARK) for p in self.id):
             raise ValueError("a piece spans words")
         self.text = [p if p in self.id else "" for p in map(spec.id_to_piece, n)]
@@ -75,24 +75,58 @@ class PieceTransducer:
             self.pairs[last, piece] = found
         return found
 
-    def _word(self, word: str) -> tuple[int, ...]:
-        """The ids on the lightest path through the word's composition with the transducer."""
+    def _arcs(self, word: str, at: int) -> list[str]:
+        """The pieces that ``word`` holds from ``at`` on, shortest first; a character that is no piece counts as one."""
+        out, begins, pieces = [word[at]], self.begins, self.id
+        for end in range(at + 2, len(word) + 1):
+            part = word[at:end]
+            if part not in begins:
+                break
+            if part in pieces:
+                out.append(part)
+        return out
+
+    def _open_path(self, word: str) -> list[str]:
+        """The path in a merging model: as arcs weigh nothing or infinity, the first one that reaches the end."""
+        n, at, last, path, shut = len(word), 0, "", [], set()
+        arcs, weight, known = self._arcs, self.weight, self.pairs
+        left = [arcs(word, 0)]
+        while at < n:
+            here = left[-1]
+            if not here:  # no way from here to the end
+                shut.add(at)
+                left.pop()
+                at -= len(path.pop())
+                last = path[-1] if path else ""
+                continue
+            piece = here.pop()
+            open_ = known.get((last, piece))
+            if (weight(last, piece) if open_ is None else open_) == 0 and at + len(piece) not in shut:
+                path.append(piece)
+                last = piece
+                at += len(piece)
+                if at < n:
+                    left.append(arcs(word, at))
+        return path
+
+    def _lightest_path(self, word: str) -> list[str]:
         n = len(word)
-        cost, last, back = [0.0] + [inf] * n, [""] * (n + 1), [0] * (n + 1)
+        cost, last = [0.0] + [inf] * n, [""] * (n + 1)
         for i in range(n):
-            if cost[i] == inf:
-                continue
-            for j in range(i + 1, min(n, i + self.longest) + 1):
-                piece = word[i:j]
-                if piece in self.id or j == i + 1:
-                    total = cost[i] + self.weight(last[i], piece)
-                    if total < cost[j]:
-                        cost[j], last[j], back[j] = total, piece, i
+            for piece in self._arcs(word, i):
+                total = cost[i] + self.weight(last[i], piece)
+                if total < cost[i + len(piece)]:
+                    cost[i + len(piece)], last[i + len(piece)] = total, piece
         out, at = [], n
         while at:
             out.append(last[at])
-            at = back[at]
-        return tuple(chain.from_iterable((self.id[p],) if p in self.id else (self.bytes[b] for b in p.encode()) for p in reversed(out)))
+            at -= len(last[at])
+        return out[::-1]
+
+    def _word(self, word: str) -> tuple[int, ...]:
+        """The ids on the lightest path through the word's composition with the transducer."""
+        path = self._open_path(word) if self.merging else self._lightest_path(word)
+        return tuple(chain.from_iterable((self.id[p],) if p in self.id else (self.bytes[b] for b in p.encode()) for p in path))
 
     def encode(self, text: str) -> list[int]:
         if not text:
