@@ -3,7 +3,7 @@ quarantine tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsieve.plans.views import REVENUE, line_revenue
@@ -321,3 +321,38 @@ def customer_id_conflicts(customers: DataFrame) -> DataFrame:
         )
         .where(F.col("row_count") > 1)
     )
+
+
+def signup_cohorts(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per signup month and month with orders: customers of the cohort, those who
+    first order then, the month's revenue and the revenue so far. A cohort
+    without orders has one row with no order month.
+
+    Orders are aggregated per customer and month before the join, so a heavy
+    customer brings one row a month.
+    """
+    month = lambda c: F.trunc(c, "month")
+    monthly = (
+        orders.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", month("order_ts").alias("order_month"))
+        .agg(F.coalesce(F.sum("total_amount"), F.lit(0)).alias("_spend"))
+        .withColumn("_first", F.min("order_month").over(Window.partitionBy("customer_id")))
+    )
+    people = customers.select("customer_id", month("signup_date").alias("signup_month"))
+    active = people.join(monthly, "customer_id").groupBy("signup_month", "order_month").agg(
+        F.count_if(F.col("order_month") == F.col("_first")).alias("_new"), F.sum("_spend").alias("_revenue")
+    )
+    so_far = Window.partitionBy("signup_month").orderBy("order_month")
+    return (
+        people.groupBy("signup_month")
+        .agg(F.count(F.lit(1)).alias("cohort_customers"))
+        .join(active, "signup_month", "left")
+        .select(
+            "signup_month",
+            "order_month",
+            "cohort_customers",
+            F.coalesce("_new", F.lit(0)).cast("bigint").alias("first_time_customers"),
+            F.coalesce("_revenue", F.lit(0)).cast(REVENUE).alias("revenue"),
+        )
+        .withColumn("cumulative_revenue", F.sum("revenue").over(so_far).cast("decimal(32,2)"))
+    )

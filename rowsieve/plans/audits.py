@@ -206,7 +206,8 @@ def all_findings(tables: dict[str, DataFrame], extra: dict[str, DataFrame] | Non
         _row_level_findings(tables),
         _findings("audit_unique_key", audit_unique_key(tables), F.col("key_columns"), F.col("key_text"), "row_count",
                   F.lit(True)),
-        _findings("audit_foreign_key", audit_foreign_key(tables), F.lit("key_value"), F.col("key_value"), "row_count",
+        _findings("audit_foreign_key", audit_foreign_key(tables),
+                  F.when(F.col("table_name") == ORDERS.name, "customer_id").otherwise("order_id"), F.col("key_value"), "row_count",
                   F.lit(True)),
     ]
     for name, df in (extra or {}).items():

@@ -363,3 +363,8 @@ def resent_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def customer_id_conflicts(spark: SparkSession, landing_dir: str) -> DataFrame:
     return analytics.customer_id_conflicts(_clean(spark, landing_dir)["customers"])
+
+
+def signup_cohorts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    c = _clean(spark, landing_dir)
+    return analytics.signup_cohorts(c["customers"], c["orders"])

@@ -496,3 +496,25 @@ SELECT customer_id, count(*) AS row_count, list_sort(list(email)) AS emails,
        min(signup_date) AS earliest_signup, max(signup_date) AS latest_signup
 FROM clean_customers WHERE customer_id IS NOT NULL
 GROUP BY customer_id HAVING count(*) > 1"""
+
+SIGNUP_COHORTS = CLEANING + """
+, people AS (SELECT customer_id, CAST(date_trunc('month', signup_date) AS DATE) AS signup_month FROM clean_customers),
+bought AS (
+    SELECT customer_id, CAST(date_trunc('month', order_ts) AS DATE) AS order_month, total_amount,
+           CAST(date_trunc('month', min(order_ts) OVER (PARTITION BY customer_id)) AS DATE) AS first_month
+    FROM clean_orders
+),
+active AS (
+    SELECT signup_month, order_month, sum(coalesce(total_amount, 0)) AS revenue
+    FROM people JOIN bought USING (customer_id) GROUP BY ALL
+),
+starts AS (
+    SELECT signup_month, first_month AS order_month, count(*) AS n
+    FROM people JOIN (SELECT DISTINCT customer_id, first_month FROM bought) USING (customer_id) GROUP BY ALL
+),
+cohorts AS (SELECT signup_month, count(*) AS cohort_customers FROM people GROUP BY ALL)
+SELECT signup_month, a.order_month, cohort_customers, coalesce(n, 0) AS first_time_customers,
+       CAST(coalesce(revenue, 0) AS DECIMAL(22,2)) AS revenue,
+       CAST(coalesce(sum(revenue) OVER (PARTITION BY signup_month ORDER BY a.order_month), 0) AS DECIMAL(32,2)) AS cumulative_revenue
+FROM cohorts LEFT JOIN active a USING (signup_month)
+LEFT JOIN starts s USING (signup_month, order_month)"""

@@ -50,6 +50,7 @@ CASES = {
     "late_deliveries": (jobs.late_deliveries, ref.LATE_DELIVERIES),
     "resent_orders": (jobs.resent_orders, ref.RESENT_ORDERS),
     "customer_id_conflicts": (jobs.customer_id_conflicts, ref.CUSTOMER_ID_CONFLICTS),
+    "signup_cohorts": (jobs.signup_cohorts, ref.SIGNUP_COHORTS),
 }
 
 ORDERED = {"daily_metrics", "recent_daily_metrics", "top5_customers", "top_skus", "top5_skus",
@@ -59,7 +60,7 @@ ORDERED = {"daily_metrics", "recent_daily_metrics", "top5_customers", "top_skus"
 ODD_CASES = ("clean_customers", "clean_orders", "clean_order_items", "dq_duplicate_emails", "audit_unique_key",
              "sku_ranks", "top_customers", "customer_spend", "rejected_values", "sku_category_conflicts",
              "order_amount_reconciliation", "orders_without_items", "late_deliveries", "resent_orders",
-             "customer_id_conflicts")
+             "customer_id_conflicts", "signup_cohorts")
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
