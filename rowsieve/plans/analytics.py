@@ -300,7 +300,7 @@ def resent_orders(tagged_orders: DataFrame) -> DataFrame:
         F.min("delivery_date").alias("first_delivery"),
         F.max("delivery_date").alias("last_delivery"),
         F.array_sort(F.collect_set("status")).alias("statuses"),
-        (F.countDistinct("total_amount") > 1).alias("amount_changed"),
+        F.coalesce(F.min("total_amount") < F.max("total_amount"), F.lit(False)).alias("amount_changed"),
     )
     return per_order.where(F.col("order_rows") > 1)
 
