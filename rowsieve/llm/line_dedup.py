@@ -1,9 +1,9 @@
 """Removal of lines that a document shares, in order, with an earlier one.
 
-Documents that share a rare line are aligned by patience diff: lines that both
-hold once, in the same order, are anchors, and equal lines around them join in.
-What is aligned goes from the later document. A frequent line alone, such as a
-licence note, brings no two documents together.
+A document is aligned by patience diff with the first holder of each line it
+shares: lines that both hold once, in the same order, are anchors, and equal lines
+around them join in. What is aligned goes from the later document, however many
+others hold it too.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from rowsieve.llm.blocks import ANSWER_SCHEMA, ASK_SCHEMA, Block, Question, answ
 from rowsieve.llm.rolling import BASES, BYTE_VALUES, SPACE, Windows
 from rowsieve.llm.staging import stage
 
-FOUND = np.dtype([("first", "<i8"), ("n", "<i8")])
 PLACES = 1 << 20  # documents in a block, at most
 OUT_SCHEMA = "doc_id long, n_lines long, n_removed long, text string"
 
@@ -84,21 +83,18 @@ def aligned(later: list[int], earlier: list[int]) -> list[int]:
     return out
 
 
-def _first_and_count(rows: pa.Table, keys: np.ndarray) -> np.ndarray:
-    own = np.frombuffer(b"".join(rows["more"].to_pylist()), dtype=FOUND)
+def _first(rows: pa.Table, keys: np.ndarray) -> np.ndarray:
+    own = np.frombuffer(b"".join(rows["more"].to_pylist()), dtype=np.int64)
     _, first, where = np.unique(keys, return_index=True, return_inverse=True)  # rows come in the order of blocks
-    out = np.empty(len(keys), dtype=FOUND)
-    out["first"], out["n"] = own["first"][first][where], np.bincount(where, own["n"])[where]
-    return out
+    return own[first][where]
 
 
-def remove_aligned_lines(docs: DataFrame, rare: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_aligned_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cut from each document the lines aligned with an earlier one.
 
-    rare: a line found in so many documents at most is evidence that they overlap;
-    where a document shares no such line, its rarest shared ones are. It is aligned
-    with the first document that holds each of them. Earlier means a smaller id;
-    rows that share one are ordered by their text. Blank lines are no evidence.
+    It is aligned with the first document that holds each of its lines. Earlier means
+    a smaller id; rows that share one are ordered by their text. Blank lines bring no
+    documents together.
 
     Returns doc_id, n_lines, n_removed, text (kept lines) for each row; null counts
     as empty, and an empty text is one blank line.
@@ -110,10 +106,8 @@ def remove_aligned_lines(docs: DataFrame, rare: int = 100, id_col: str = "doc_id
             for block, _ in unpack(batch):
                 lines = _Lines(block)
                 q = Question(lines.hash, lines.two, buckets)
-                each = np.unique(q.where * PLACES + lines.doc)  # a document counts once for each line
-                own = np.zeros(len(q.keys), dtype=FOUND)
-                own["n"] = np.bincount(each // PLACES, minlength=len(own))
-                own["first"] = block.number * PLACES + (each % PLACES)[np.searchsorted(each, np.arange(len(own)) * PLACES)]
+                own = np.full(len(q.keys), np.iinfo(np.int64).max)
+                np.minimum.at(own, q.where, block.number * PLACES + lines.doc)
                 yield q.rows(block.number, lambda a, b, o=own: o[a:b].tobytes())
 
     def partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,14 +115,11 @@ def remove_aligned_lines(docs: DataFrame, rare: int = 100, id_col: str = "doc_id
             for block, i in unpack(batch):
                 lines = _Lines(block)
                 q = Question(lines.hash, lines.two, buckets)
-                found = q.answered(answers_of(batch, i), FOUND)[q.where]
+                found = q.answered(answers_of(batch, i), np.int64)[q.where]
                 at = block.number * PLACES + lines.doc
-                shared = (found["first"] < at) & ~lines.blank
-                least = np.full(len(block.ids), np.iinfo(np.int64).max)
-                np.minimum.at(least, lines.doc[shared], found["n"][shared])
-                shared &= found["n"] <= np.maximum(rare, least[lines.doc])
+                shared = (found < at) & ~lines.blank
                 cuts = lines.first
-                yield pa.RecordBatch.from_pydict({"at": block.number * PLACES + np.arange(len(block.ids)), "lines": [lines.hash[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], "others": [np.unique(found["first"][a:b][shared[a:b]]) for a, b in zip(cuts, cuts[1:], strict=False)]}, schema=pa.schema([("at", pa.int64()), ("lines", pa.binary()), ("others", pa.list_(pa.int64()))]))
+                yield pa.RecordBatch.from_pydict({"at": block.number * PLACES + np.arange(len(block.ids)), "lines": [lines.hash[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], "others": [np.unique(found[a:b][shared[a:b]]) for a, b in zip(cuts, cuts[1:], strict=False)]}, schema=pa.schema([("at", pa.int64()), ("lines", pa.binary()), ("others", pa.list_(pa.int64()))]))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,7 +139,7 @@ def remove_aligned_lines(docs: DataFrame, rare: int = 100, id_col: str = "doc_id
                     texts.append(b"\n".join(data[s:e] for s, e in zip(lines.start[a:b][~gone[a:b]], lines.end[a:b][~gone[a:b]], strict=True)).decode())
                 yield pa.RecordBatch.from_arrays([doc_ids(block.ids), pa.array(np.diff(lines.first)), pa.array(np.bincount(lines.doc[gone], minlength=len(block.ids))), pa.array(texts, pa.string())], ["doc_id", "n_lines", "n_removed", "text"])
 
-    found = answer(blocks.mapInArrow(ask, ASK_SCHEMA), _first_and_count)
+    found = answer(blocks.mapInArrow(ask, ASK_SCHEMA), _first)
     own = stage(with_answers(blocks, found).mapInArrow(partners, "at long, lines binary, others array<long>"), "lines")
     pairs = own.where(F.size("others") > 0).select("at", "lines", F.explode("others").alias("other"))
     theirs = own.select(F.col("at").alias("other"), F.col("lines").alias("theirs"))

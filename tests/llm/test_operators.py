@@ -151,10 +151,17 @@ def test_repeated_passages(docs, texts):
 def test_aligned_lines(spark):
     assert sorted(aligned([9, 1, 2, 2, 3, 8], [1, 2, 7, 2, 3])) == [1, 2, 3, 4]
     rows = [(1, "a b\nnote\nc d\ne f"), (2, "new\na b\nnote\nc d"), (3, "note\nother"), (4, None), (5, "a b\nnote\nc d\ne f")]
-    found = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in remove_aligned_lines(spark.createDataFrame(rows, "doc_id long, text string"), rare=2).collect()}
+    found = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in remove_aligned_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[1] == (4, 0, rows[0][1]) and found[2] == (4, 3, "new") and found[4] == (1, 0, "") and found[5] == (4, 4, "")
 
 
+def test_widely_shared_lines_go_beside_a_rare_one(spark):
+    passage = "\n".join(f"common {k}" for k in range(10))
+    rows = [(0, "only two hold this"), *((i, f"own {i}\n{passage}") for i in range(1, 150)), (200, f"only two hold this\n{passage}\nlast")]
+    found = {r.doc_id: (r.n_removed, r.text) for r in remove_aligned_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[200] == (11, "last") and found[149] == (10, "own 149") and found[1][0] == 0
+
+
 def test_scores_beat_word_counts(docs, texts):
     learn = lambda i: i % 5 != 2
     upper = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
