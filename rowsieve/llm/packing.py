@@ -9,7 +9,6 @@ lengths then say which document goes where.
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -24,8 +23,8 @@ from pyspark.sql import functions as F
 from rowsieve.llm.staging import id_and_text, stage
 from rowsieve.llm.tokens import encoder
 
-PIECE_SCHEMA = "part long, nth long, doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
-OUT_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECE_SCHEMA = "part long, nth long, doc_id long, start long, length long, doc_tokens long, ids binary"
+OUT_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 def shortest_pack_first(histogram: dict[int, int], size: int) -> dict[tuple[int, ...], int]:
@@ -142,9 +141,9 @@ def pack_sequences(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: in
     least: gaps of fewer tokens are left as padding, so that no tinier pieces arise.
 
     Returns a row for each piece: doc_id, start (ids of its document before it),
-    length, ids_crc32 (of the ids as little-endian 32-bit numbers), doc_tokens,
-    sequence_id and offset. Rows that share an id are packed as documents of
-    their own.
+    length, ids (little-endian, 16 bits each where all of a piece fit, else 32),
+    doc_tokens, sequence_id and offset. Rows that share an id are packed as
+    documents of their own.
     """
     description = Path(tokenizer).read_text()
 
@@ -158,7 +157,7 @@ def pack_sequences(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: in
                     for start in range(0, len(ids), size):
                         piece = ids[start : start + size].tobytes()
                         n = len(piece) // 4
-                        rows.append((part, seen[n], doc_id, start, n, zlib.crc32(piece), len(ids), None if n == size else narrow(piece)))
+                        rows.append((part, seen[n], doc_id, start, n, len(ids), narrow(piece)))
                         seen[n] += 1
                 yield to_batch(rows, PIECE_SCHEMA)
 
@@ -166,36 +165,33 @@ def pack_sequences(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: in
     counts = stage(pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n")), "lengths")
     layout = Layout.plan({r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}, size, least)
     earlier = F.sum("n").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    ranked = pieces.drop("ids").join(counts.select("length", "part", F.coalesce(earlier, F.lit(0)).alias("before")), ["length", "part"])
+    ranked = pieces.join(counts.select("length", "part", F.coalesce(earlier, F.lit(0)).alias("before")), ["length", "part"])
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rank = batch["before"].to_numpy() + batch["nth"].to_numpy()
             sequence, offset = layout.find(batch["length"].to_numpy(), rank)
-            columns = [batch[c] for c in ("part", "nth", "doc_id", "start", "length", "ids_crc32", "doc_tokens")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(sequence), pa.array(offset)], ["part", "nth", "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+            names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+            placed = pa.RecordBatch.from_arrays([*(batch[c] for c in names[:5]), pa.array(sequence), pa.array(offset)], names)
+            yield placed.filter(pa.array(sequence >= 0))
             rows = []
-            for r in batch.to_pylist():
-                ids = widen(r["ids"], r["length"])
-                for start, n, sequence, offset in layout.fill(r["offset"], r["length"]):
-                    rows.append((r["doc_id"], r["start"] + start, n, zlib.crc32(ids[4 * start : 4 * (start + n)]), r["doc_tokens"], sequence, offset))
+            for r in placed.filter(pa.array(sequence < 0)).to_pylist():
+                width = len(r["ids"]) // r["length"]
+                for start, n, to, at in layout.fill(r["offset"], r["length"]):
+                    rows.append((r["doc_id"], r["start"] + start, n, r["ids"][width * start : width * (start + n)], r["doc_tokens"], to, at))
             yield to_batch(rows, OUT_SCHEMA)
 
-    placed = stage(ranked.mapInArrow(assign, "part long, nth long, " + OUT_SCHEMA), "placed")
-    apart = placed.where("sequence_id < 0").join(pieces.select("part", "nth", "length", "ids"), ["part", "nth", "length"])
-    return placed.where("sequence_id >= 0").drop("part", "nth").unionByName(apart.mapInArrow(split, OUT_SCHEMA))
+    return ranked.mapInArrow(assign, OUT_SCHEMA)
 
 
 def narrow(ids: bytes) -> bytes:
-    """The ids in 16 bits each if all fit."""
+    """32-bit ids in 16 bits each if all fit."""
     wide = np.frombuffer(ids, dtype="<u4")
     return wide.astype("<u2").tobytes() if wide.max(initial=0) < 1 << 16 else ids
 
 
 def widen(ids: bytes, length: int) -> bytes:
+    """The ``length`` ids of a piece in 32 bits each."""
     return np.frombuffer(ids, dtype="<u2").astype("<u4").tobytes() if len(ids) == 2 * length else ids
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import zlib
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from rowsieve.llm.exact_dedup import find_copies
 from rowsieve.llm.language_id import held_out, identify_language, learn_profiles
@@ -14,7 +16,7 @@ from rowsieve.llm.line_dedup import remove_aligned_lines
 from rowsieve.llm.lm_scoring import score_texts
 from rowsieve.llm.near_copies import find_near_copies
 from rowsieve.llm.neighbours import nearest
-from rowsieve.llm.packing import pack_sequences
+from rowsieve.llm.packing import pack_sequences, widen
 from rowsieve.llm.pieces import encode_pieces
 from rowsieve.llm.substring_dedup import remove_repeated_passages
 from rowsieve.llm.suffix_dedup import remove_repeated_strings
@@ -25,9 +27,16 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
+@F.pandas_udf(LongType())
+def ids_crc32(ids: pd.Series, length: pd.Series) -> pd.Series:
+    """CRC-32 of each piece's ids as little-endian 32-bit numbers."""
+    return pd.Series([zlib.crc32(widen(x, n)) for x, n in zip(ids, length, strict=True)], dtype="int64")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in training sequences of 1024 tokens."""
-    return pack_sequences(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = pack_sequences(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return found.select("doc_id", "start", "length", ids_crc32("ids", "length").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

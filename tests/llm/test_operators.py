@@ -20,8 +20,9 @@ from rowsieve.llm.line_dedup import aligned, remove_aligned_lines
 from rowsieve.llm.lm_scoring import score_texts
 from rowsieve.llm.near_copies import find_near_copies
 from rowsieve.llm.neighbours import nearest
-from rowsieve.llm.packing import Layout, pack_sequences
+from rowsieve.llm.packing import Layout, pack_sequences, widen
 from rowsieve.llm.pieces import encode_pieces
+from rowsieve.llm.queries import ids_crc32
 from rowsieve.llm.substring_dedup import remove_repeated_passages
 from rowsieve.llm.suffix_dedup import remove_repeated_strings
 
@@ -63,9 +64,10 @@ def test_packing_places_every_token_once(docs, texts):
     tokenizer.encode_special_tokens = True
     ids = {d: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for d, t in texts.items()}
     pieces, sequences = collections.defaultdict(list), collections.defaultdict(list)
-    for r in pack_sequences(docs, path, size=64, least=2).collect():
+    for r in pack_sequences(docs, path, size=64, least=2).withColumn("ids_crc32", ids_crc32("ids", "length")).collect():
         part = ids[r.doc_id][r.start : r.start + r.length]
         assert (r.doc_tokens, r.ids_crc32) == (len(ids[r.doc_id]), zlib.crc32(struct.pack(f"<{r.length}I", *part)))
+        assert widen(bytes(r.ids), r.length) == struct.pack(f"<{r.length}I", *part)
         pieces[r.doc_id].append((r.start, r.length))
         sequences[r.sequence_id].append((r.offset, r.length))
     gapless = lambda spans: all(a + n == b for (a, n), (b, _) in zip(sorted(spans), sorted(spans)[1:], strict=False)) and min(spans)[0] == 0
