@@ -18,7 +18,7 @@ from rowsieve.llm.exact_dedup import PerfectHash, find_copies
 from rowsieve.llm.language_id import identify_language, learn_profiles
 from rowsieve.llm.line_dedup import aligned, remove_aligned_lines
 from rowsieve.llm.lm_scoring import score_texts
-from rowsieve.llm.near_copies import find_near_copies
+from rowsieve.llm.near_copies import TREES, find_near_copies, prefix_depth
 from rowsieve.llm.neighbours import nearest
 from rowsieve.llm.packing import Layout, pack_sequences, widen
 from rowsieve.llm.pieces import encode_pieces
@@ -124,6 +124,19 @@ def test_near_copies(docs, texts):
     assert all(found[a].class_id == found[b].class_id for a, b in links) and links
 
 
+@pytest.mark.parametrize("alike", [0.95, 0.8, 0.5, 0.1])
+def test_texts_at_the_threshold_meet(alike):
+    assert 1 - (1 - alike ** prefix_depth(alike, 0.9995)) ** TREES >= 0.9995
+
+
+def test_near_copies_at_the_threshold_are_found_beside_closer_ones(spark):
+    # 90 groups of five words each; the second of a pair ends in ten other words, so 80 of 100 are shared.
+    rows = [(2 * k + j, " ".join([f"w{k}x{i}" for i in range(94 - 10 * j)] + [f"v{k}x{i}" for i in range(10 * j)])) for k in range(400) for j in (0, 1)]
+    rows += [(1000 + i, " ".join([*(f"c{n}" for n in range(60)), f"end{i}"])) for i in range(3000)]
+    found = find_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("doc_id < 1000 and n_links = 0").count() == 0
+
+
 @pytest.mark.parametrize(("length", "wide"), [(200, 10_000), (40, 10_000), (40, 0)])
 def test_repeated_strings(docs, texts, length, wide):
     count = collections.Counter(t[i : i + length] for t in map(str.encode, texts.values()) for i in range(len(t) - length + 1))
