@@ -1,14 +1,13 @@
 """Scoring of documents by a recurrent language model learned from the corpus.
 
 Word counts cover every training text. They are gathered through the blocks of
-documents, so that no table of all words is ever in one place. The network learns
-from a few windows of each training text, first in one task on a few blocks, then
-everywhere at once with the weights averaged after each round.
+documents, so that no table of all words is ever in one place. The network begins
+in one task on a few blocks. Then it learns every training text from start to end,
+everywhere at once, with the weights averaged after each round.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,6 +24,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 END = np.uint64(0x5851F42D4C957F2D)  # the key of the token that ends each document
 FIRST_STEPS = 400  # of the first training at least, in as many passes as that takes
+FIRST_PART = 256  # tokens of a text that the first training takes at a time
 OUT_SCHEMA = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -54,13 +54,12 @@ class _Tokens:
         return Question(self.key, self.two, buckets)
 
 
-def score_texts(docs: DataFrame, learn: Callable[[int], bool], span: int = 64, rounds: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learn: Callable[[int], bool], rounds: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of each whole text, under a unigram model and a recurrent one.
 
     Tokens are words (A to Z in lower case) between white space, then one end.
     learn: says by id which texts teach; rows without an id never do.
-    span, rounds: from each such text the network learns ``span`` tokens in each
-    round, from another place each time; the counts are of all tokens.
+    rounds: how often the network learns all tokens of these texts.
 
     Returns doc_id, n_tokens, n_known (tokens that occur in training texts),
     train_tokens, base_score and score. Null and empty texts consist of the end.
@@ -117,30 +116,29 @@ def score_texts(docs: DataFrame, learn: Callable[[int], bool], span: int = 64, r
         at = np.searchsorted(keys, tokens.key)
         return np.where(keys[at] == tokens.key, order[at], lm.HEAD + tokens.shape)
 
-    def train(weights: bytes, turn: int, whole: bool = False) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def taught(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        """The symbols of each text that teaches."""
+        for batch in batches:
+            for block, _ in unpack(batch):
+                tokens = _Tokens(block, learn)
+                words = symbols(tokens)
+                for d in np.flatnonzero(tokens.learnt):
+                    yield words[tokens.first[d] : tokens.first[d + 1]]
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trainer = lm.Trainer(lm.new_weights(), 0.01)
+        parts = [text[k : k + FIRST_PART] for text in taught(batches) for k in range(0, len(text), FIRST_PART)]
+        while parts and trainer.steps < FIRST_STEPS:
+            for k in range(0, len(parts), 64):
+                trainer.learn(parts[k : k + 64])
+        if parts:
+            yield pa.RecordBatch.from_pydict({"part": [0], "n": [float(len(parts))], "weights": [lm.to_bytes(trainer.w)]})
+
+    def train(weights: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trainer, waiting, seen = lm.Trainer(lm.from_bytes(weights), 0.01 if whole else 0.003), [], 0
-            for batch in batches:
-                for block, _ in unpack(batch):
-                    tokens = _Tokens(block, learn)
-                    words = symbols(tokens)
-                    for d in np.flatnonzero(tokens.learnt):
-                        a, b = tokens.first[d : d + 2]
-                        if not whole and b - a > span:
-                            a += zlib.crc32(f"{turn} {block.ids[d]}".encode()) % (b - a - span + 1)
-                            b = a + span
-                        waiting += [words[k : min(b, k + 4 * span)] for k in range(a, b, 4 * span)]
-                        while len(waiting) >= 64 and not whole:
-                            trainer.learn(waiting[:64])
-                            seen += 64
-                            del waiting[:64]
-            while waiting:
-                for k in range(0, len(waiting), 64):
-                    trainer.learn(waiting[k : k + 64])
-                if not whole or trainer.steps >= FIRST_STEPS:
-                    break
-            if seen + len(waiting):
-                yield pa.RecordBatch.from_pydict({"part": [hash(seen) % 64], "n": [float(seen + len(waiting))], "weights": [lm.to_bytes(trainer.w)]})
+            trainer = lm.Trainer(lm.from_bytes(weights), 0.003)
+            if n := trainer.learn_whole(taught(batches)):
+                yield pa.RecordBatch.from_pydict({"part": [hash(n) % 64], "n": [float(n)], "weights": [lm.to_bytes(trainer.w)]})
 
         return run
 
@@ -153,10 +151,10 @@ def score_texts(docs: DataFrame, learn: Callable[[int], bool], span: int = 64, r
     schema = "part long, n double, weights binary"
     weights = lm.to_bytes(lm.new_weights())
     if keys[0] != ~np.uint64(0):
-        first = blocks.orderBy("block").limit(4).coalesce(1).mapInArrow(train(weights, 0, whole=True), schema).collect()
+        first = blocks.orderBy("block").limit(4).coalesce(1).mapInArrow(begin, schema).collect()
         weights = bytes(first[0]["weights"]) if first else weights
-        for turn in range(rounds):
-            parts = blocks.mapInArrow(train(weights, turn), schema).groupBy("part").applyInArrow(mean, schema).toArrow()
+        for _ in range(rounds):
+            parts = blocks.mapInArrow(train(weights), schema).groupBy("part").applyInArrow(mean, schema).toArrow()
             weights = mean(parts)["weights"][0].as_py() if parts.num_rows else weights
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,9 @@ probability follows its count in the corpus.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 
 HEAD, MEMBERS, SHAPES, HIDDEN = 1024, 32, 64, 24
@@ -143,6 +146,27 @@ class Trainer:
             g, h[on] = gradient(self.w, part[on], h[on])
             self._move(g)
 
+    def learn_whole(self, texts: Iterator[np.ndarray], together: int = 64) -> int:
+        """One pass over every word of ``texts``, in order; returns how many there were.
+
+        The next text takes the place of one that ends, so long texts do not run alone.
+        """
+        running, h, n = [], np.zeros((0, HIDDEN), dtype=np.float32), 0
+        while True:
+            new = [np.append(START, text) for text in islice(texts, together - len(running))]
+            running += new
+            if not running:
+                return n
+            h = np.concatenate([h, np.zeros((len(new), HIDDEN), dtype=np.float32)])
+            words = np.full((len(running), WINDOW + 1), -1)
+            for row, text in zip(words, running, strict=True):
+                row[: len(text)] = text[: WINDOW + 1]
+            n += int((words[:, 1:] >= 0).sum())
+            g, h = gradient(self.w, words, h)
+            self._move(g)
+            on = [len(text) > WINDOW + 1 for text in running]
+            running, h = [text[WINDOW:] for text, more in zip(running, on, strict=True) if more], h[on]
+
     def _move(self, g: Weights) -> None:
         self.steps += 1
         rate = self.rate * np.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)

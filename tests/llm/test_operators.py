@@ -192,6 +192,21 @@ def test_scores_beat_word_counts(docs, texts):
     assert sum(r.score for r in found.values()) > sum(r.base_score for r in found.values())
 
 
+def test_training_reads_whole_texts_in_order(monkeypatch):
+    texts = [np.arange(n) + 1000 * k for k, n in enumerate([1, 700, 32, 33, 5, 64, 200])]
+    seen = []
+
+    def gradient(w, words, state):
+        seen.extend((int(row[1]), int(h[0]), row[row >= 0][1:].tolist()) for row, h in zip(words, state, strict=True))
+        return {k: np.zeros_like(v) for k, v in w.items()}, state + 1
+
+    monkeypatch.setattr(recurrent_lm, "gradient", gradient)
+    trainer = recurrent_lm.Trainer(recurrent_lm.new_weights())
+    assert trainer.learn_whole(iter(texts), together=3) == sum(map(len, texts))
+    assert sorted(w for *_, words in seen for w in words) == sorted(np.concatenate(texts).tolist())
+    assert all(state == first % 1000 // recurrent_lm.WINDOW for first, state, _ in seen)  # carried on through each text
+
+
 def test_gradient_matches_differences():
     w = {k: v.astype(float) for k, v in recurrent_lm.new_weights(3).items()}
     words = np.random.default_rng(0).integers(0, recurrent_lm.START, (4, 6))
