@@ -2,15 +2,17 @@
 
 A document is aligned by patience diff with the first holder of each line it
 shares: lines that both hold once, in the same order, are anchors, and equal lines
-around them join in. What is aligned goes from the later document, however many
+around them join in. Where there is no anchor, the longest common subsequence counts.
+What is aligned goes from the later document, however many
 others hold it too.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +51,45 @@ class _Lines:
         self.blank = ink[self.end] == ink[self.start]
 
 
+def _common_lengths(x: list[int], y: list[int]) -> np.ndarray:
+    """The length of the longest common subsequence of ``x`` and each prefix of ``y``, by one bit for each of ``y``."""
+    places = defaultdict(list)
+    for j, line in enumerate(y):
+        places[line].append(j)
+
+    @lru_cache(maxsize=1000)
+    def mask(line: int) -> int:
+        bits = np.zeros(len(y), dtype=bool)
+        bits[places[line]] = True
+        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+    every = (1 << len(y)) - 1
+    row = every
+    for line in x:
+        if line in places:
+            hit = row & mask(line)
+            row = ((row + hit) | (row - hit)) & every
+    bits = np.unpackbits(np.frombuffer(row.to_bytes(len(y) // 8 + 1, "little"), dtype=np.uint8), bitorder="little")[: len(y)]
+    return np.concatenate([[0], np.cumsum(bits == 0)])
+
+
+def longest_common(later: list[int], earlier: list[int]) -> list[int]:
+    """Places in ``later`` of a longest common subsequence, found by halves in linear memory."""
+    both = set(later) & set(earlier)
+    where = [i for i, x in enumerate(later) if x in both]
+    x, y = [later[i] for i in where], [v for v in earlier if v in both]
+    out, todo = [], [(0, len(x), 0, len(y))]
+    while todo:
+        a, b, c, d = todo.pop()
+        if b - a == 1 and x[a] in y[c:d]:
+            out.append(where[a])
+        if b - a > 1 and c < d:
+            half = (a + b) // 2
+            cut = c + int(np.argmax(_common_lengths(x[a:half], y[c:d]) + _common_lengths(x[half:b][::-1], y[c:d][::-1])[::-1]))
+            todo += [(a, half, c, cut), (half, b, cut, d)]
+    return out
+
+
 def aligned(later: list[int], earlier: list[int]) -> list[int]:
     """Places in ``later`` that a patience diff matches with lines of ``earlier``."""
     out, todo = [], [(0, len(later), 0, len(earlier))]
@@ -80,6 +121,8 @@ def aligned(later: list[int], earlier: list[int]) -> list[int]:
             for (i, j), (p, q) in zip(anchors, [*anchors[1:], (b, d)], strict=True):
                 todo.append((i, p, j, q))
             todo.append((a, anchors[0][0], c, anchors[0][1]))
+        else:
+            out += [a + i for i in longest_common(later[a:b], earlier[c:d])]
     return out
 
 

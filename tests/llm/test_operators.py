@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from rowsieve.llm import recurrent_lm
 from rowsieve.llm.exact_dedup import PerfectHash, find_copies
 from rowsieve.llm.language_id import identify_language, learn_profiles
-from rowsieve.llm.line_dedup import aligned, remove_aligned_lines
+from rowsieve.llm.line_dedup import aligned, longest_common, remove_aligned_lines
 from rowsieve.llm.lm_scoring import score_texts
 from rowsieve.llm.near_copies import TREES, find_near_copies, prefix_depth
 from rowsieve.llm.neighbours import nearest
@@ -170,6 +170,18 @@ def test_aligned_lines(spark):
     assert found[1] == (4, 0, rows[0][1]) and found[2] == (4, 3, "new") and found[4] == (1, 0, "") and found[5] == (4, 4, "")
 
 
+def test_lines_that_repeat_on_both_sides_are_aligned():
+    assert sorted(aligned([7, 1, 2, 1, 2, 8], [5, 1, 2, 1, 2, 6])) == [1, 2, 3, 4]
+    rng = np.random.default_rng(5)
+    for _ in range(200):
+        x, y = (rng.integers(0, 5, rng.integers(0, 20)).tolist() for _ in range(2))
+        best = np.zeros((len(x) + 1, len(y) + 1), dtype=int)
+        for i, j in np.ndindex(len(x), len(y)):
+            best[i + 1, j + 1] = best[i, j] + 1 if x[i] == y[j] else max(best[i, j + 1], best[i + 1, j])
+        found, rest = sorted(longest_common(x, y)), iter(y)
+        assert len(set(found)) == len(found) == best[-1, -1] and all(x[i] in rest for i in found)
+
+
 def test_widely_shared_lines_go_beside_a_rare_one(spark):
     passage = "\n".join(f"common {k}" for k in range(10))
     rows = [(0, "only two hold this"), *((i, f"own {i}\n{passage}") for i in range(1, 150)), (200, f"only two hold this\n{passage}\nlast")]
