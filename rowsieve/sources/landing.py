@@ -78,8 +78,10 @@ def scan_order_items(records: DataFrame) -> DataFrame:
     return csv_records(records, ORDER_ITEM_COLUMNS)
 
 
-# A key with its colon, then a number: the number gets quotes, so that its text stays as written.
-KEY_AND_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+"\s*:\s*)(-?[0-9][0-9.eE+\-]*)'
+# A key with its colon, then a number: the number gets quotes, so that its text stays as written. Strings
+# are passed over whole, so that a value which looks like the end of a key (":5 x") is left alone.
+STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+KEY_AND_NUMBER = rf'\G((?:[^"]++|{STRING}(?!\s*:\s*-?[0-9]))*+{STRING}\s*:\s*)(-?[0-9][0-9.eE+\-]*)'
 
 
 def scan_order_lines(lines: DataFrame) -> DataFrame:

@@ -107,6 +107,15 @@ def test_values_come_from_keys_of_the_line_itself(spark):
     assert (row.total_amount, row.order_id, row.status, row.customer_id) == ("250.50", "8.0", None, None)
 
 
+def test_text_that_looks_like_a_key_and_number_is_left_alone(spark):
+    # Made-up lines: strings holding colons and digits, escaped quotes, nested objects and very many fields.
+    odd = '{"status": ":5 x", "currency":":-1", "n": {"order_id": 1, "a": ["\\":2", 3]}, "order_id" : 7.50, "total_amount":-1e3}'
+    wide = "{" + ", ".join(f'"k{i}": ":{i}", "n{i}": {i}' for i in range(20_000)) + ', "order_id": 8.0}'
+    first, second = scan_order_lines(order_lines(spark, odd, wide)).collect()
+    assert (first.status, first.currency, first.order_id, first.total_amount) == (":5 x", ":-1", "7.50", "-1e3")
+    assert second.order_id == "8.0"
+
+
 @pytest.mark.parametrize("line", ["plain words", "[7]", '{"order_id": 1}{"order_id": 2}', '{"order_id": 1} end', '{"order_id": 1}, {"order_id": 2}', ""])
 def test_a_line_that_is_not_one_object_fails(spark, line):
     with pytest.raises(Exception, match="order line|MALFORMED|[Mm]alformed"):
