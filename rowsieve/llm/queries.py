@@ -20,6 +20,8 @@ from rowsieve.llm.packing import pack_sequences, widen
 from rowsieve.llm.pieces import encode_pieces
 from rowsieve.llm.substring_dedup import remove_repeated_passages
 from rowsieve.llm.suffix_dedup import remove_repeated_strings
+from rowsieve.llm.url_filter import Rule, filter_urls
+from rowsieve.llm.whitening import identity_error, learn_whitening, whiten
 from rowsieve.session import configure
 
 
@@ -88,3 +90,37 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines aligned with an earlier one."""
     return remove_aligned_lines(table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 uncorrelated components of every embedding, one row for each."""
+    vectors = table(spark, folder, "embeddings")
+    found = learn_whitening(vectors)
+    whitened = whiten(vectors, found)
+    error = identity_error(whitened)
+    explained = F.array(*[F.lit(float(x)) for x in (found.explained if found else [])]).cast("array<double>")
+    rows = whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(found.n if found else 0).cast("long").alias("n"),
+        F.expr("try_cast(deviation AS long)").alias("deviation"),
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+#: What to read of which hosts and their subdomains; the longest rule that fits a page decides.
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to read: by rule, and where none fits by whom their host links to and is linked from."""
+    return filter_urls(table(spark, folder, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
