@@ -175,6 +175,15 @@ def repeated(rows: pa.Table, keys: np.ndarray) -> np.ndarray:
     return out
 
 
+def earlier(rows: pa.Table, keys: np.ndarray) -> np.ndarray:
+    """1 for a key that an earlier block holds too."""
+    order = np.argsort(keys, kind="stable")
+    k = keys[order]
+    out = np.zeros(len(k), dtype=np.uint8)
+    out[order[1:]] = k[1:] == k[:-1]
+    return out
+
+
 def with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
     """Blocks with the column ``answers``: bucket and answer of all that each asked."""
     own = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "answer")).alias("answers"))

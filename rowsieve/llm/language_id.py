@@ -85,7 +85,7 @@ def learn_profiles(docs: DataFrame, size: int = 300, lang_col: str = "lang", tex
 
 
 def identify_language(docs: DataFrame, profiles: DataFrame, size: int = 300, text_col: str = "text") -> DataFrame:
-    """Add lang_pred and score to ``docs``.
+    """Add lang_pred and score to ``docs``, replacing columns of these names.
 
     score is 1 less the distance to the nearest profile as a share of the
     greatest possible one. Without letters (or text) the language is ``und`` and
@@ -133,13 +133,13 @@ def identify_language(docs: DataFrame, profiles: DataFrame, size: int = 300, tex
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            offsets, data = text_arrays(batch["_text"])
+            offsets, data = text_arrays(batch.column(names.index(text_col)))
             found = [nearest(data[offsets[a] : offsets[b]].tobytes(), np.diff(offsets[a : b + 1])) for a, b in slices(offsets, SLICE)]
             best, score = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int), np.zeros(0))
             chosen = pa.array([*langs, UNKNOWN]).take(pa.array(np.where(best < 0, len(langs), best)))
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(len(names))), chosen, pa.array(score)], [*names, "lang_pred", "score"])
 
-    return docs.select(*names, F.col(text_col).cast("string").alias("_text")).mapInArrow(predict, schema)
+    return docs.select(names).mapInArrow(predict, schema)
 
 
 def held_out(id_col: Column, modulus: int, remainder: int = 2) -> Column:

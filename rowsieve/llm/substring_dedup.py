@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsieve.llm.blocks import ASK_SCHEMA, Block, Question, answer, answers_of, doc_ids, pack, repeated, unpack, with_answers
+from rowsieve.llm.blocks import ASK_SCHEMA, Block, Question, answer, answers_of, doc_ids, earlier, pack, repeated, unpack, with_answers
 from rowsieve.llm.rolling import BASES, Windows, Words
 from rowsieve.llm.staging import stage
 
@@ -50,15 +50,6 @@ class _View:
         return np.flatnonzero((seen[self.period : -1] > seen[: -self.period - 1]) & (self.left >= self.length))
 
 
-def _earlier(rows: pa.Table, keys: np.ndarray) -> np.ndarray:
-    """1 for a key that an earlier block holds too."""
-    order = np.argsort(keys, kind="stable")
-    k = keys[order]
-    out = np.zeros(len(k), dtype=np.uint8)
-    out[order[1:]] = k[1:] == k[:-1]
-    return out
-
-
 def remove_repeated_passages(docs: DataFrame, length: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Drop each word inside a run of ``length`` words that also starts earlier.
 
@@ -107,7 +98,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20, id_col: str = "d
     found = answer(blocks.mapInArrow(anchors, ASK_SCHEMA), repeated)
     asked = stage(with_answers(blocks, found).mapInArrow(windows, ASK_SCHEMA), "windows")
     masks = asked.where(F.col("bucket") == MASKS).select("block", "bucket", F.col("more").alias("answer"))
-    found = answer(asked.where(F.col("bucket") < MASKS), _earlier).unionByName(masks)
+    found = answer(asked.where(F.col("bucket") < MASKS), earlier).unionByName(masks)
     return with_answers(blocks, found).mapInArrow(cut, OUT_SCHEMA)
 
 

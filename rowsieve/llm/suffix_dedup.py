@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rowsieve.llm.blocks import ASK_SCHEMA, Block, Question, answer, answers_of, doc_ids, expand, pack, repeated, squeeze, unpack, with_answers
+from rowsieve.llm.blocks import ASK_SCHEMA, Block, Question, answer, answers_of, doc_ids, earlier, expand, pack, repeated, squeeze, unpack, with_answers
 from rowsieve.llm.rolling import BYTE_VALUES, Windows, mix
 from rowsieve.llm.staging import stage
 
@@ -93,9 +93,18 @@ def spread_out(start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.repeat(end - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
 
 
-def repeated_windows(around: np.ndarray, core: np.ndarray) -> np.ndarray:
+def others(n: int, pick: np.ndarray) -> np.ndarray:
+    """Which of ``n`` places are not in ``pick``."""
+    out = np.ones(n, dtype=bool)
+    out[pick] = False
+    return out
+
+
+def repeated_windows(around: np.ndarray, core: np.ndarray, age: np.ndarray | None = None) -> np.ndarray:
     """Which windows of each string occur in another one too, as bits: bit b starts b bytes before the core.
 
+    With ``age``, only those that occur in one of a smaller age.
+
     Each round puts one more symbol in front of every string's suffix. Sorting the
     suffixes stably by that symbol (the transform's column) keeps them in suffix
     order; the common prefix of two neighbours is one more than the least common
@@ -115,7 +124,11 @@ def repeated_windows(around: np.ndarray, core: np.ndarray) -> np.ndarray:
         if c <= side:
             whole = np.zeros(n + 1, dtype=bool)
             whole[:-1] = common > side
-            out[order[whole[1:] | whole[:-1]]] |= np.uint64(1 << (side - c))
+            found = whole[1:] | whole[:-1]
+            if age is not None:
+                first = ~whole[:-1]  # of each run of equal windows
+                found &= age[order] > np.minimum.reduceat(age[order], np.flatnonzero(first))[np.cumsum(first) - 1]
+            out[order[found]] |= np.uint64(1 << (side - c))
     return out
 
 
@@ -130,10 +143,12 @@ def least(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return out
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text", wide: int = 10_000) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text", wide: int = 10_000, keep_first: bool = False) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts elsewhere.
 
     Elsewhere means any other place, in the same document too; overlaps count.
+    With ``keep_first``, only earlier places count (smaller ids, or before it in the
+    same document), so that the first copy of everything stays.
     Strings are judged on the texts as given (UTF-8, null as empty) and never
     cross documents. ``length`` is 3 at least. A core held by over ``wide``
     blocks is not gathered: its windows are spread by their own hashes, with the
@@ -143,7 +158,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "d
     removed ranges of bytes) and kept (the other bytes; a cut may split a
     character).
     """
-    blocks, buckets = pack(docs, id_col, text_col)
+    blocks, buckets = pack(docs, id_col, text_col, ordered=keep_first)
+    everything = ~np.uint64(0)
 
     def views(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, _View, dict[int, bytes], np.ndarray, np.ndarray]]:
         for batch in batches:
@@ -169,35 +185,47 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "d
         for block, view, _, runs, single in views(batches):
             q = view.ask_runs(runs, buckets)
             own, twice = runs[q.pick], (q.count > 1).astype(np.uint8)
-            yield q.rows(block.number, lambda a, b, v=view, r=own, t=twice: squeeze(v.key[r[a:b]].tobytes() + t[a:b].tobytes() + v.around(r[a:b]).tobytes()), RUNS)
+            yield q.rows(block.number, lambda a, b, v=view, r=own, t=twice: squeeze(v.key[r[a:b]].tobytes() + v.first[r[a:b]].tobytes() + t[a:b].tobytes() + v.around(r[a:b]).tobytes()), RUNS)
             q, _ = view.ask_windows(single, buckets)
             twice = (q.count > 1).astype(np.uint8)
             yield q.rows(block.number, lambda a, b, t=twice: t[a:b].tobytes(), SINGLE)
 
     def string_kind(rows: pa.Table, keys: np.ndarray) -> np.ndarray:
         if rows["bucket"][0].as_py() >= SINGLE:
-            return repeated(rows, keys)
-        core, twice, around = [], [], []
+            return earlier(rows, keys) if keep_first else repeated(rows, keys)
+        core, place, twice, around = [], [], [], []
         width = 2 * (1 << min(7, (2 * length // 3).bit_length() - 1)) // 2 - 2
         for size, more in zip(rows["size"].to_pylist(), rows["more"].to_pylist(), strict=True):
-            more = expand(more, size * (9 + width))
+            more = expand(more, size * (17 + width))
             core.append(np.frombuffer(more, dtype=np.uint64, count=size))
-            twice.append(np.frombuffer(more, dtype=np.uint8, count=size, offset=8 * size))
-            around.append(np.frombuffer(more, dtype=np.uint8, offset=9 * size).reshape(size, width))
+            place.append(np.frombuffer(more, dtype=np.int64, count=size, offset=8 * size))
+            twice.append(np.frombuffer(more, dtype=np.uint8, count=size, offset=16 * size))
+            around.append(np.frombuffer(more, dtype=np.uint8, offset=17 * size).reshape(size, width))
         _, pick, where, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+        if keep_first:
+            age = np.empty(len(keys), dtype=np.int64)
+            age[np.lexsort((np.concatenate(place), np.repeat(np.arange(len(place)), [len(x) for x in place])))] = np.arange(len(keys))
+            found = repeated_windows(np.concatenate(around)[pick], np.concatenate(core)[pick], age[pick])[where]
+            found[others(len(keys), pick)] = everything
+            return found
         found = repeated_windows(np.concatenate(around)[pick], np.concatenate(core)[pick])
-        found[(count > 1) | (np.bincount(where, np.concatenate(twice)) > 0)] = ~np.uint64(0)
+        found[(count > 1) | (np.bincount(where, np.concatenate(twice)) > 0)] = everything
         return found[where]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, view, answers, runs, single in views(batches):
             q = view.ask_runs(runs, buckets)
             bits = q.answered(answers, np.uint64, RUNS)[q.where]
+            if keep_first:
+                bits[others(len(runs), q.pick)] = everything
             first, end = view.first[runs], view.last[runs] + 1
             at, each = spread_out(first, end), np.repeat(np.arange(len(runs)), end - first)
             found = at[(bits[each] >> (view.core[runs][each] - at).astype(np.uint64)) & np.uint64(1) > 0]
             q, at = view.ask_windows(single, buckets)
-            yield _without(block, np.concatenate([found, at[q.answered(answers, np.uint8, SINGLE)[q.where] > 0]]), length)
+            again = q.answered(answers, np.uint8, SINGLE)[q.where] > 0
+            if keep_first:
+                again[others(len(at), q.pick)] = True
+            yield _without(block, np.concatenate([found, at[again]]), length)
 
     kinds = stage(answer(blocks.mapInArrow(cores, ASK_SCHEMA), core_kind), "cores")
     found = answer(with_answers(blocks, kinds).mapInArrow(strings, ASK_SCHEMA), string_kind)
