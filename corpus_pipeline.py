@@ -3,20 +3,26 @@
 Run ``run(spark, folder)`` over a folder that holds ``documents.parquet``. Each
 stage works on all that the one before it kept and is written before the next
 one starts.
+
+Every row counts on its own, whatever its id: rows may repeat an id or have none.
+Of copies, the row that comes first in the stored table stays.
+Null texts count as empty. Extra columns pass through unread, and an empty table
+gives an empty result in every stage.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsieve.llm.exact_dedup import find_copies
 from rowsieve.llm.language_id import UNKNOWN, identify_language, learn_profiles
 from rowsieve.llm.near_copies import find_near_copies
 from rowsieve.llm.packing import pack_sequences
-from rowsieve.llm.staging import stage
+from rowsieve.llm.staging import small_batches, stage
 from rowsieve.llm.suffix_dedup import remove_repeated_strings
 from rowsieve.session import configure
 
@@ -24,36 +30,55 @@ from rowsieve.session import configure
 LEAST_SIMILAR = 0.2
 
 
-def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or in no language that the labelled documents teach."""
-    found = identify_language(docs, learn_profiles(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SIMILAR)).select(docs.columns)
+def with_row(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Number the rows of a stored table, in a new column that clashes with no other."""
+    name = "row"
+    while name in docs.columns:
+        name += "_"
+    return docs.withColumn(name, F.monotonically_increasing_id()), name
+
 
+def only(docs: DataFrame, find: Callable[..., DataFrame], stays: Column) -> DataFrame:
+    """The rows of ``docs`` for which ``stays`` holds in what ``find`` says about them."""
+    rows, name = with_row(docs)
+    kept = find(rows, id_col=name).where(stays).select(F.col("doc_id").alias(name))
+    return rows.join(kept, name, "left_semi").select(docs.columns)
+
+
+def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents without letters or in no language that the labelled documents teach.
 
-def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is among ``kept``."""
-    kept = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    Where no document is labelled, only those without letters go.
+    """
+    small_batches(spark)
+    profiles = stage(learn_profiles(docs), "profiles")
+    if profiles.isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    text = docs.select([F.col(c).alias(f"own_{i}") for i, c in enumerate(docs.columns)])  # lang_pred and score may be columns already
+    found = identify_language(text, profiles, text_col=f"own_{docs.columns.index('text')}")
+    found = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SIMILAR))
+    return found.select([F.col(f"own_{i}").alias(c) for i, c in enumerate(docs.columns)])
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of all documents with the same text."""
-    return only(docs, find_copies(docs).where("kept"))
+    """Keep one of all documents with the same text."""
+    return only(docs, find_copies, F.col("kept"))
 
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    return only(docs, find_near_copies(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))))
+    """Keep one document of each group of near copies."""
+    return only(docs, find_near_copies, F.col("doc_id") == F.col("class_id"))
 
 
 def no_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 200 bytes and more that still occur twice; characters cut in half go too."""
-    left = remove_repeated_strings(docs).where("n_removed > 0")
+    """Cut what repeats 200 bytes or more of an earlier row's text; one copy stays. Characters cut in half go too."""
+    rows, name = with_row(docs)
+    left = remove_repeated_strings(rows, id_col=name, keep_first=True).where("n_removed > 0")
     text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    left = left.select(F.col("doc_id").alias("cut_id"), text.alias("cut_text"))
-    joined = docs.join(left, docs["doc_id"].eqNullSafe(left["cut_id"]), "left")
-    new = {"text": F.coalesce("cut_text", "text"), "n_chars": F.when(F.col("cut_text").isNotNull(), F.length("cut_text").cast("long")).otherwise(F.col("n_chars"))}
-    return joined.select(*(new.get(c, F.col(c)).alias(c) for c in docs.columns))
+    left = left.select(F.col("doc_id").alias("cut_row"), F.struct(text.alias("text"), F.length(text).cast("long").alias("n_chars")).alias("cut"))
+    joined = rows.select(name, F.struct(*docs.columns).alias("own")).join(left, F.col(name) == F.col("cut_row"), "left")
+    new = lambda c: F.when(F.col("cut").isNotNull(), F.col("cut")[c]).otherwise(F.col("own")[c])
+    return joined.select([(new(c) if c in ("text", "n_chars") else F.col("own")[c]).alias(c) for c in docs.columns])
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
