@@ -15,14 +15,15 @@ def keep_first(
     eligible: Column,
     row_id: str,
     flag: str,
+    last: bool = False,
 ) -> DataFrame:
     """Add boolean ``flag``: true for exactly one eligible row per key, the least by
-    ``order`` (ties broken by the unique ``row_id``); false for the other eligible
+    ``order`` (with ``last``, the greatest; ties broken by the unique ``row_id``); false for the other eligible
     rows; NULL for rows that are not eligible.
 
     A window partitioned by the key would send every row of a hot key (a junk
     address shared by many customers) to one task. Instead the winner per key
-    is found with a ``min`` aggregation, which Spark combines map-side, and the
+    is found with a ``min`` or ``max`` aggregation, which Spark combines map-side, and the
     winners are joined back on the unique row id, which spreads evenly.
     """
     rank_key = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], F.col(row_id).alias("_rid"))
@@ -30,7 +31,7 @@ def keep_first(
         df.where(F.coalesce(eligible, F.lit(False)))
         .select(key.alias("_dedup_key"), rank_key.alias("_rank_key"))
         .groupBy("_dedup_key")
-        .agg(F.min("_rank_key").alias("_best"))
+        .agg((F.max if last else F.min)("_rank_key").alias("_best"))
         .select(F.col("_best._rid").alias("_winner_id"))
     )
     joined = df.join(winners, F.col(row_id) == F.col("_winner_id"), "left")

@@ -183,13 +183,21 @@ def tag_customers(records: DataFrame, settings: EtlSettings = DEFAULT_SETTINGS)
     lowest id (missing ids last), then the raw text; the rest are
     ``duplicate_email``.
     """
-    typed = type_customers(records).withColumn("_row_id", F.monotonically_increasing_id())
-    typed = typed.withColumn("_row_reason", first_failure(customer_row_rules(settings)))
+    typed = check_customer_rows(records, settings).withColumn("_row_id", F.monotonically_increasing_id())
     # The row ids are fixed once by a reliable checkpoint: the winner search and
     # the join back must see the same id for each row, also if the input was
     # shuffled upstream or a lost partition has to be recomputed.
     ensure_checkpoint_dir(records.sparkSession)
-    typed = typed.checkpoint(eager=True)
+    return one_row_per_email(typed.checkpoint(eager=True)).drop("_row_id")
+
+
+def check_customer_rows(records: DataFrame, settings: EtlSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Typed customer records with ``_row_reason``: the first row rule each fails."""
+    return type_customers(records).withColumn("_row_reason", first_failure(customer_row_rules(settings)))
+
+
+def one_row_per_email(typed: DataFrame) -> DataFrame:
+    """Set ``quarantine_reason`` of checked customer rows, which need a unique ``_row_id``."""
     order = [
         F.col("signup_date"),
         F.col("customer_id").isNull(),
@@ -206,15 +214,18 @@ def tag_customers(records: DataFrame, settings: EtlSettings = DEFAULT_SETTINGS)
         flag="_first",
     )
     reason = F.coalesce(F.col("_row_reason"), F.when(~F.col("_first"), F.lit("duplicate_email")))
-    return deduped.withColumn(REASON, reason).drop("_row_reason", "_first", "_row_id")
+    return deduped.withColumn(REASON, reason).drop("_row_reason", "_first")
 
 
 def tag_orders(records: DataFrame, clean_customers: DataFrame, settings: EtlSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Type order records and set ``quarantine_reason``; rules in order:
     timestamp, status, known customer, non-negative amount."""
-    typed = flag_parent_match(
-        type_orders(records, settings), F.col("customer_id"), clean_customers, "customer_id", "_customer_known"
-    )
+    return tag_typed_orders(type_orders(records, settings), clean_customers)
+
+
+def tag_typed_orders(typed: DataFrame, clean_customers: DataFrame) -> DataFrame:
+    """``tag_orders`` for rows that are typed already."""
+    typed = flag_parent_match(typed, F.col("customer_id"), clean_customers, "customer_id", "_customer_known")
     rules = [
         Rule("invalid_order_ts", F.col("order_ts").isNotNull()),
         Rule("invalid_status", F.col("status").isin(*ALLOWED_STATUSES)),
@@ -227,7 +238,12 @@ def tag_orders(records: DataFrame, clean_customers: DataFrame, settings: EtlSett
 def tag_order_items(records: DataFrame, clean_orders: DataFrame) -> DataFrame:
     """Type order item records and set ``quarantine_reason``; rules in order:
     positive quantity, positive price, known order."""
-    typed = flag_parent_match(type_order_items(records), F.col("order_id"), clean_orders, "order_id", "_order_known")
+    return tag_typed_order_items(type_order_items(records), clean_orders)
+
+
+def tag_typed_order_items(typed: DataFrame, clean_orders: DataFrame) -> DataFrame:
+    """``tag_order_items`` for rows that are typed already."""
+    typed = flag_parent_match(typed, F.col("order_id"), clean_orders, "order_id", "_order_known")
     rules = [
         Rule("non_positive_quantity", F.col("_quantity_value") > 0),
         Rule("non_positive_unit_price", F.col("_price_value") > 0),

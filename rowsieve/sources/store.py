@@ -155,6 +155,14 @@ class TableStore:
         """Publish an empty state: all six tables empty at once, definitions kept."""
         return self.publish((), self.state().version)
 
+    # -- notes kept with a run ---------------------------------------------------
+    def write_note(self, run_id: str, name: str, body: dict) -> None:
+        _write_text(self.spark, f"{self.run_dir(run_id)}/_{name}.json", json.dumps(body))
+
+    def read_note(self, run_id: str, name: str) -> dict | None:
+        path = f"{self.run_dir(run_id)}/_{name}.json"
+        return json.loads(_read_text(self.spark, path)) if _exists(self.spark, path) else None
+
     # -- reading ---------------------------------------------------------------
     def read_run_table(self, run_id: str, table: str) -> DataFrame:
         return self.spark.read.schema(self.table_schema(table)).parquet(self.staged_path(run_id, table))
