@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsieve.operators import quarantine_all as quarantine_all_rows
-from rowsieve.plans import analytics, audits, views
+from rowsieve.plans import analytics, audits, baskets, key_sets, recovery, views
 from rowsieve.plans.entities import (
     CLEAN_DEFS,
     REASON,
     SOURCE_COLUMNS,
+    Tagged,
     clean_rows,
     quarantine_rows,
     scanned,
@@ -368,3 +369,20 @@ def customer_id_conflicts(spark: SparkSession, landing_dir: str) -> DataFrame:
 def signup_cohorts(spark: SparkSession, landing_dir: str) -> DataFrame:
     c = _clean(spark, landing_dir)
     return analytics.signup_cohorts(c["customers"], c["orders"])
+
+
+def frequent_sku_pairs(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return baskets.frequent_sku_pairs(_clean(spark, landing_dir)["order_items"])
+
+
+def _all_tagged(spark: SparkSession, landing_dir: str) -> Tagged:
+    t = tagged(spark, landing_dir)
+    return Tagged(*[t.tagged(e) for e in ENTITIES])
+
+
+def recover_duplicate_customer_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return recovery.recover_orders(_all_tagged(spark, landing_dir)).orders
+
+
+def key_bitmaps(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return key_sets.monthly_appends(_all_tagged(spark, landing_dir))

@@ -518,3 +518,73 @@ SELECT signup_month, a.order_month, cohort_customers, coalesce(n, 0) AS first_ti
        CAST(coalesce(sum(revenue) OVER (PARTITION BY signup_month ORDER BY a.order_month), 0) AS DECIMAL(32,2)) AS cumulative_revenue
 FROM cohorts LEFT JOIN active a USING (signup_month)
 LEFT JOIN starts s USING (signup_month, order_month)"""
+
+FREQUENT_SKU_PAIRS = CLEANING + f""",
+baskets AS (
+    SELECT DISTINCT order_id, sku FROM clean_order_items WHERE order_id IS NOT NULL AND {_strip('sku')} <> ''
+),
+skus AS (SELECT sku, count(*) AS n FROM baskets GROUP BY sku),
+total AS (SELECT count(DISTINCT order_id) AS n FROM baskets)
+SELECT a.sku AS sku_a, b.sku AS sku_b, count(*) AS order_count,
+       CAST(count(*) AS DOUBLE) * any_value(total.n) / (CAST(any_value(sa.n) AS DOUBLE) * any_value(sb.n)) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.sku < b.sku
+JOIN skus sa ON sa.sku = a.sku JOIN skus sb ON sb.sku = b.sku CROSS JOIN total
+GROUP BY a.sku, b.sku HAVING count(*) * 1000 >= any_value(total.n)"""
+
+RECOVER_DUPLICATE_CUSTOMER_ORDERS = CLEANING + """,
+survivors AS (
+    SELECT d.t_customer_id AS duplicate_id, min((c.customer_id, c.email)) AS best
+    FROM c_tagged d JOIN clean_customers c ON c.email = d.t_email
+    WHERE d.reason = 'duplicate_email' AND c.customer_id IS NOT NULL AND d.t_customer_id IS NOT NULL
+    GROUP BY 1
+)
+SELECT t_order_id AS order_id, best[1] AS customer_id, t_order_ts AS order_ts, t_status AS status,
+       t_total_amount AS total_amount, t_currency AS currency, t_customer_id AS original_customer_id, best[2] AS email,
+       (SELECT count(*) FROM i_tagged i WHERE i.reason = 'missing_order_fk' AND i.t_order_id = o.t_order_id) AS item_rows
+FROM o_tagged o JOIN survivors ON duplicate_id = t_customer_id
+WHERE reason = 'missing_customer_fk' AND amount_value >= 0"""
+
+_MONTH = "date_trunc('month', try_cast(nullif(regexp_extract(source_file, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$', 1), '') AS DATE))"
+
+KEY_BITMAPS = CLEANING + f""",
+m_orders AS (SELECT {_MONTH} AS m, t_order_id AS id FROM o_tagged WHERE reason IS NULL AND t_order_id IS NOT NULL),
+m_items AS (SELECT {_MONTH} AS m, t_order_id AS id FROM i_tagged WHERE reason IS NULL AND t_order_id IS NOT NULL),
+firsts AS (SELECT id, min(m) AS m FROM m_orders WHERE m IS NOT NULL GROUP BY id),
+months AS (SELECT m FROM m_orders UNION SELECT m FROM m_items)
+SELECT CAST(m AS DATE) AS delivery_month,
+       (SELECT count(DISTINCT id) FROM m_orders o WHERE o.m = months.m) AS distinct_orders,
+       (SELECT count(DISTINCT o.id) FROM m_orders o JOIN firsts f ON f.id = o.id AND f.m < o.m WHERE o.m = months.m) AS clashing_orders,
+       (SELECT count(*) FROM firsts f WHERE f.m <= months.m) AS orders_so_far,
+       (SELECT count(*) FROM m_items i LEFT JOIN firsts f ON f.id = i.id AND f.m <= i.m WHERE i.m = months.m AND f.id IS NULL)
+           AS waiting_items
+FROM months WHERE m IS NOT NULL"""
+
+
+def _one_row_per_key(cleaning: str, tags: str, constraint: str, key: str, order: str) -> str:
+    """``cleaning`` with a clean table that keeps one publishable row for each key."""
+    plain = f"FROM {tags} WHERE reason IS NULL\n"
+    kept = f"FROM {tags} WHERE reason IS NULL AND {constraint}\n    QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1\n"
+    return cleaning.replace(plain, kept, 1)
+
+
+def _greatest(*columns: str) -> str:
+    return ", ".join(f"{c} DESC NULLS LAST" for c in columns)
+
+
+_DAY = "try_cast(nullif(regexp_extract(source_file, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$', 1), '') AS DATE)"
+_SETTLED = _one_row_per_key(
+    CLEANING, "c_tagged", "t_customer_id IS NOT NULL AND coalesce(length(t_country_code), 0) <= 2", "t_customer_id",
+    "t_signup_date, " + _greatest("t_email", "full_name", "t_country_code", "t_is_active"),
+)
+_SETTLED = _one_row_per_key(
+    _SETTLED, "o_tagged", "t_order_id IS NOT NULL AND t_total_amount IS NOT NULL AND length(t_currency) <= 3", "t_order_id",
+    _greatest(_DAY, "t_customer_id", "t_order_ts", "t_status", "t_total_amount", "t_currency"),
+)
+_SETTLED = _one_row_per_key(
+    _SETTLED, "i_tagged", "t_order_id IS NOT NULL AND t_line_no IS NOT NULL AND t_quantity > 0 AND t_unit_price > 0",
+    "t_order_id, t_line_no", _greatest(_DAY, "sku", "t_quantity", "t_unit_price", "t_category"),
+)
+
+# The orders published after all files were loaded, in however many steps.
+ETL_INCREMENTAL = _SETTLED + """
+SELECT o.*, (SELECT count(*) FROM clean_order_items i WHERE i.order_id = o.order_id) AS item_rows FROM clean_orders o"""

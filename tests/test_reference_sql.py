@@ -51,6 +51,9 @@ CASES = {
     "resent_orders": (jobs.resent_orders, ref.RESENT_ORDERS),
     "customer_id_conflicts": (jobs.customer_id_conflicts, ref.CUSTOMER_ID_CONFLICTS),
     "signup_cohorts": (jobs.signup_cohorts, ref.SIGNUP_COHORTS),
+    "frequent_sku_pairs": (jobs.frequent_sku_pairs, ref.FREQUENT_SKU_PAIRS),
+    "recover_duplicate_customer_orders": (jobs.recover_duplicate_customer_orders, ref.RECOVER_DUPLICATE_CUSTOMER_ORDERS),
+    "key_bitmaps": (jobs.key_bitmaps, ref.KEY_BITMAPS),
 }
 
 ORDERED = {"daily_metrics", "recent_daily_metrics", "top5_customers", "top_skus", "top5_skus",
@@ -60,7 +63,7 @@ ORDERED = {"daily_metrics", "recent_daily_metrics", "top5_customers", "top_skus"
 ODD_CASES = ("clean_customers", "clean_orders", "clean_order_items", "dq_duplicate_emails", "audit_unique_key",
              "sku_ranks", "top_customers", "customer_spend", "rejected_values", "sku_category_conflicts",
              "order_amount_reconciliation", "orders_without_items", "late_deliveries", "resent_orders",
-             "customer_id_conflicts", "signup_cohorts")
+             "customer_id_conflicts", "signup_cohorts", "frequent_sku_pairs", "recover_duplicate_customer_orders", "key_bitmaps")
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
