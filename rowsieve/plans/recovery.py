@@ -51,8 +51,8 @@ def recover_orders(tagged: Tagged) -> Recovered:
     ids = orders.where("_back AND order_id IS NOT NULL").select(F.col("order_id").alias("_order")).distinct()
     waiting = F.coalesce(F.col(REASON) == "missing_order_fk", F.lit(False))
     items = tagged.order_items.join(store_once(ids, "recovered-ids"), F.col("order_id") == F.col("_order"), "left")
-    items = items.withColumn(REASON, F.when(~(waiting & F.col("_order").isNotNull()), F.col(REASON))).withColumn("_back", waiting & F.col("_order").isNotNull())
-    items = store_once(items, "recovered-items")
+    items = items.withColumn("_back", waiting & F.col("_order").isNotNull())
+    items = store_once(items.withColumn(REASON, F.when(~F.col("_back"), F.col(REASON))), "recovered-items")
 
     counts = items.where("_back").groupBy("_order").agg(F.count(F.lit(1)).alias("item_rows"))
     names = ("order_id", "order_ts", "status", "total_amount", "currency")

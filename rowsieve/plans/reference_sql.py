@@ -588,3 +588,6 @@ _SETTLED = _one_row_per_key(
 # The orders published after all files were loaded, in however many steps.
 ETL_INCREMENTAL = _SETTLED + """
 SELECT o.*, (SELECT count(*) FROM clean_order_items i WHERE i.order_id = o.order_id) AS item_rows FROM clean_orders o"""
+
+# What taking in all files one by one counts for each of them.
+FILES_TAKEN_IN = f"SELECT entity, source_file, rows_read, rows_clean, rows_quarantined FROM ({REJECTS_BY_SOURCE_FILE})"

@@ -10,7 +10,9 @@ Nothing is trimmed, case-folded or parsed here; that is the cleaning rules' job.
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,9 @@ from rowsieve.schemas import (
     RAW_ORDER_ITEMS,
     RAW_ORDER_LINES,
     RAW_ORDERS,
+    text_schema,
 )
+from rowsieve.sources.store import first_line
 
 # Table names of the landing records inside a landing folder.
 LANDING_TABLES = ("raw_customers", "raw_order_lines", "raw_order_items")
@@ -114,6 +118,20 @@ def read_order_items_csv(spark: SparkSession, path) -> DataFrame:
     return scan_order_items(_read_csv(spark, path, ORDER_ITEM_COLUMNS))
 
 
+def read_csv_by_name(spark: SparkSession, paths: list[str], columns) -> DataFrame:
+    """Read headered CSV files whose columns may come in any order, and absent or further ones too.
+
+    The driver reads the first line of each file. Files with the same header are read together.
+    """
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for path in paths:
+        header = next(csv.reader([first_line(spark, path).removeprefix("\ufeff")]), [])
+        by_header.setdefault(tuple(header), []).append(path)
+    parts = [_read_csv(spark, same, header) if header else None for header, same in by_header.items()]
+    parts = [csv_records(part, columns) for part in parts if part is not None]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], text_schema(columns))
+
+
 def read_orders_jsonl(spark: SparkSession, path) -> DataFrame:
     """Read JSON Lines order files, one object per line, as text fields."""
     lines = spark.read.text(path).select(
@@ -131,7 +149,7 @@ def read_order_lines_jsonl(spark: SparkSession, path) -> DataFrame:
 
 def _read_csv(spark: SparkSession, path, columns) -> DataFrame:
     # Spark binds a schema by position; without enforceSchema it also compares the names of each file's header.
-    text = ", ".join(f"{c} string" for c in columns)
+    text = ", ".join(f"`{c}` string" for c in columns)
     df = spark.read.schema(text).option("header", True).option("enforceSchema", False).option("escape", '"').csv(path)
     return df.select("*", F.col("_metadata.file_path").alias("source_file"))
 
@@ -150,6 +168,7 @@ __all__ = [
     "RAW_ORDERS",
     "csv_records",
     "preview",
+    "read_csv_by_name",
     "read_customers_csv",
     "read_landing",
     "read_order_items_csv",

@@ -72,6 +72,20 @@ def _list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def local_part(spark: SparkSession, path: str) -> str:
+    """A folder's path without file system and host, as it stands inside the paths of its files."""
+    return _jpath(spark, path).toUri().getPath()
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
 def new_run_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
