@@ -22,19 +22,19 @@ def _bytes_of() -> dict[str, int]:
 
 
 class ByteEncoder:
-    """Encodes with the vocabulary of ``description`` (a tokenizer.json text); special tokens in a text are plain text."""
+    """Encodes with the vocabulary of ``description`` (a tokenizer.json text); a special token written out in a text gets its own id."""
 
     def __init__(self, description: str):
         spec, byte = json.loads(description), _bytes_of()
-        special = {x["content"] for x in spec.get("added_tokens", [])}
+        special = {x["content"]: x["id"] for x in spec.get("added_tokens", [])}
         ranks = {bytes(byte[c] for c in piece): i for piece, i in spec["model"]["vocab"].items() if piece not in special}
-        make = lambda name, space: tiktoken.Encoding(name, pat_str=SPLIT + space, mergeable_ranks=ranks, special_tokens={})
+        make = lambda name, space: tiktoken.Encoding(name, pat_str=SPLIT + space, mergeable_ranks=ranks, special_tokens=special)
         # Without longer white space the split needs no look-ahead, which is much faster.
         self.plain, self.spaced = make("plain", r"\s"), make("spaced", r"\s+(?!\S)|\s+")
 
     def __call__(self, text: str) -> np.ndarray:
         encoding = self.spaced if LONG_SPACE.search(text) else self.plain
-        return encoding.encode_to_numpy(text, disallowed_special=())
+        return encoding.encode_to_numpy(text, allowed_special="all")
 
 
 @lru_cache(maxsize=2)

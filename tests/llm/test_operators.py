@@ -61,7 +61,6 @@ def texts(rows):
 def test_packing_places_every_token_once(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     ids = {d: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for d, t in texts.items()}
     pieces, sequences = collections.defaultdict(list), collections.defaultdict(list)
     for r in pack_sequences(docs, path, size=64, least=2).withColumn("ids_crc32", ids_crc32("ids", "length")).collect():
