@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsieve.operators import quarantine_all as quarantine_all_rows
-from rowsieve.plans import analytics, audits, baskets, key_sets, recovery, views
+from rowsieve.plans import analytics, audits, baskets, drift, history, key_sets, recovery, views
 from rowsieve.plans.entities import (
     CLEAN_DEFS,
     REASON,
@@ -386,3 +386,11 @@ def recover_duplicate_customer_orders(spark: SparkSession, landing_dir: str) ->
 
 def key_bitmaps(spark: SparkSession, landing_dir: str) -> DataFrame:
     return key_sets.monthly_appends(_all_tagged(spark, landing_dir))
+
+
+def order_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return history.order_history(_all_tagged(spark, landing_dir))
+
+
+def delivery_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return drift.delivery_drift(drift.daily_summaries(tagged(spark, landing_dir).tagged("orders")))

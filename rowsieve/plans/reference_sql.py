@@ -591,3 +591,23 @@ SELECT o.*, (SELECT count(*) FROM clean_order_items i WHERE i.order_id = o.order
 
 # What taking in all files one by one counts for each of them.
 FILES_TAKEN_IN = f"SELECT entity, source_file, rows_read, rows_clean, rows_quarantined FROM ({REJECTS_BY_SOURCE_FILE})"
+
+# Versions of orders by comparing each delivery with the one before it.
+ORDER_HISTORY = CLEANING + f""",
+deliveries AS (
+    SELECT t_order_id AS order_id, {_DAY} AS day,
+           (t_customer_id, t_order_ts, t_status, t_total_amount, t_currency) AS version
+    FROM o_tagged WHERE reason IS NULL AND t_order_id IS NOT NULL AND {_DAY} IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY t_order_id, {_DAY}
+        ORDER BY {_greatest("t_customer_id", "t_order_ts", "t_status", "t_total_amount", "t_currency")}) = 1
+),
+starts AS (
+    SELECT * FROM deliveries WINDOW w AS (PARTITION BY order_id ORDER BY day)
+    QUALIFY row_number() OVER w = 1 OR lag(version) OVER w IS DISTINCT FROM version
+),
+versions AS (SELECT *, lead(day) OVER (PARTITION BY order_id ORDER BY day) AS until FROM starts)
+SELECT order_id, version[1] AS customer_id, version[2] AS order_ts, version[3] AS status, version[4] AS total_amount,
+       version[5] AS currency, day AS valid_from, until AS valid_to,
+       (SELECT count(*) FROM (SELECT t_order_id, {_DAY} AS item_day FROM i_tagged WHERE reason IS NULL) i
+        WHERE i.t_order_id = v.order_id AND item_day >= v.day AND item_day < coalesce(v.until, DATE '9999-12-31')) AS item_rows
+FROM versions v"""

@@ -45,11 +45,16 @@ def store_once(df: DataFrame, name: str) -> DataFrame:
     against it can split a skewed key, which Spark does not do right after an
     aggregation.
     """
-    path = f"{checkpoint_dir(df.sparkSession)}/rowsieve-{name}-{uuid.uuid4().hex[:12]}"
+    path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/rowsieve-{name}-{uuid.uuid4().hex[:12]}"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -21,7 +21,6 @@ the clean orders the order stream wrote.
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -40,7 +39,7 @@ from rowsieve.plans.entities import (
 )
 from rowsieve.plans.views import REVENUE, quarantine_breakdown
 from rowsieve.schemas import RAW_CUSTOMERS, RAW_ORDER_ITEMS, RAW_ORDER_LINES, TABLES_BY_NAME
-from rowsieve.session import checkpoint_dir, configure
+from rowsieve.session import configure, scratch_path
 from rowsieve.settings import DEFAULT_SETTINGS, EtlSettings
 from rowsieve.sources.landing import read_landing, scan_customers, scan_order_items, scan_order_lines
 
@@ -139,10 +138,6 @@ def latest_daily_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
     ).orderBy("order_date")
 
 
-def _scratch(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_dir(spark)}/rowsieve-{name}-{uuid.uuid4().hex[:12]}"
-
-
 def settle_clean_customers(spark: SparkSession, landing_dir: str, path: str, settings: EtlSettings) -> DataFrame:
     """Clean the customer records once and write them to ``path``; the stream
     joins against this fixed table."""
@@ -154,7 +149,7 @@ def settle_clean_customers(spark: SparkSession, landing_dir: str, path: str, set
 def stream_clean_orders_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Stream the landing order lines through the cleaner; the clean orders written."""
     configure(spark)
-    work = _scratch(spark, "stream-orders")
+    work = scratch_path(spark, "stream-orders")
     customers = settle_clean_customers(spark, landing_dir, f"{work}/customers", DEFAULT_SETTINGS)
     lines = landing_stream(spark, f"{landing_dir}/raw_order_lines.parquet", RAW_ORDER_LINES)
     stream_clean_orders(spark, lines, customers, f"{work}/out", f"{work}/checkpoint")
@@ -164,7 +159,7 @@ def stream_clean_orders_job(spark: SparkSession, landing_dir: str) -> DataFrame:
 def stream_daily_metrics_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Stream the landing order lines into daily metrics; the final snapshot."""
     configure(spark)
-    work = _scratch(spark, "stream-daily")
+    work = scratch_path(spark, "stream-daily")
     customers = settle_clean_customers(spark, landing_dir, f"{work}/customers", DEFAULT_SETTINGS)
     lines = landing_stream(spark, f"{landing_dir}/raw_order_lines.parquet", RAW_ORDER_LINES)
     stream_daily_metrics(spark, lines, customers, f"{work}/daily", f"{work}/checkpoint")
@@ -175,7 +170,7 @@ def stream_quarantine_summary_job(spark: SparkSession, landing_dir: str) -> Data
     """Stream all three landing inputs, parents settled before children, and
     count the rejects per entity and reason."""
     configure(spark)
-    work = _scratch(spark, "stream-quarantine")
+    work = scratch_path(spark, "stream-quarantine")
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     out = f"{work}/out"
 

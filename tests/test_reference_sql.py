@@ -54,6 +54,7 @@ CASES = {
     "frequent_sku_pairs": (jobs.frequent_sku_pairs, ref.FREQUENT_SKU_PAIRS),
     "recover_duplicate_customer_orders": (jobs.recover_duplicate_customer_orders, ref.RECOVER_DUPLICATE_CUSTOMER_ORDERS),
     "key_bitmaps": (jobs.key_bitmaps, ref.KEY_BITMAPS),
+    "order_history": (jobs.order_history, ref.ORDER_HISTORY),
 }
 
 ORDERED = {"daily_metrics", "recent_daily_metrics", "top5_customers", "top_skus", "top5_skus",
@@ -63,7 +64,8 @@ ORDERED = {"daily_metrics", "recent_daily_metrics", "top5_customers", "top_skus"
 ODD_CASES = ("clean_customers", "clean_orders", "clean_order_items", "dq_duplicate_emails", "audit_unique_key",
              "sku_ranks", "top_customers", "customer_spend", "rejected_values", "sku_category_conflicts",
              "order_amount_reconciliation", "orders_without_items", "late_deliveries", "resent_orders",
-             "customer_id_conflicts", "signup_cohorts", "frequent_sku_pairs", "recover_duplicate_customer_orders", "key_bitmaps")
+             "customer_id_conflicts", "signup_cohorts", "frequent_sku_pairs", "recover_duplicate_customer_orders", "key_bitmaps",
+             "order_history")
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
