@@ -54,7 +54,7 @@ class _Tokens:
         return Question(self.key, self.two, buckets)
 
 
-def score_texts(docs: DataFrame, learn: Callable[[int], bool], rounds: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learn: Callable[[int], bool], rounds: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of each whole text, under a unigram model and a recurrent one.
 
     Tokens are words (A to Z in lower case) between white space, then one end.

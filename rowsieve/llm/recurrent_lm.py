@@ -17,6 +17,7 @@ HEAD, MEMBERS, SHAPES, HIDDEN = 1024, 32, 64, 24
 CLASSES = HEAD // MEMBERS + SHAPES
 START = HEAD + SHAPES  # the symbol before a document's first word
 WINDOW = 32
+PIECE = 1024  # words whose class scores stay in a core's cache
 Weights = dict[str, np.ndarray]
 
 
@@ -43,38 +44,56 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def step(w: Weights, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The next state for inputs ``x`` (their rows of weights); and what the gradient needs."""
-    u = h @ w["u"]
-    gates = sigmoid(x[:, : 2 * HIDDEN] + u[:, : 2 * HIDDEN])
-    z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    new = np.tanh(x[:, 2 * HIDDEN :] + r * u[:, 2 * HIDDEN :])
-    return new + z * (h - new), z, r, new, u[:, 2 * HIDDEN :]
+    """The next state for inputs ``x`` (their weights); and what the gradient needs.
+
+    States, inputs and gradients have a column for each text, so that each gate is one piece of memory.
+    """
+    u = w["u"].T @ h
+    gates = sigmoid(x[: 2 * HIDDEN] + u[: 2 * HIDDEN])
+    z, r, un = gates[:HIDDEN], gates[HIDDEN:], u[2 * HIDDEN :]
+    new = np.tanh(x[2 * HIDDEN :] + r * un)
+    return new + z * (h - new), z, r, new, un
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    x /= x.sum(axis=1, keepdims=True)
-    return x
+def _exp(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """In place, exp of each column less its greatest value; that value, and the column's sum."""
+    top = x.max(axis=0)
+    x -= top
+    np.exp(x, out=x)
+    return x, top, np.ones(len(x), dtype=x.dtype) @ x
 
 
 def class_of(word: np.ndarray) -> np.ndarray:
     return np.where(word < HEAD, word // MEMBERS, word - HEAD + HEAD // MEMBERS)
 
 
+def by_class(word: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int, int]]]:
+    """An order of words by class; their classes in it; (class, from, to) for those with members."""
+    kind = class_of(word)
+    order = np.argsort(kind.astype(np.int16), kind="stable")
+    kind = kind[order]
+    cuts = np.searchsorted(kind, np.arange(HEAD // MEMBERS + 1))
+    return order, kind, [(k, cuts[k], cuts[k + 1]) for k in np.flatnonzero(np.diff(cuts))]
+
+
 def log_chance(w: Weights, h: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Natural log probability of each next word or shape after states ``h``."""
-    kind = class_of(word)
-    rows = np.arange(len(word))
-    logits = h @ w["c"] + w["cb"]
-    top = logits.max(axis=1)
-    out = logits[rows, kind] - top - np.log(np.exp(logits - top[:, None]).sum(axis=1))
-    order = np.argsort(kind, kind="stable")
-    cuts = np.searchsorted(kind[order], np.arange(HEAD // MEMBERS + 1))
-    for k in np.flatnonzero(np.diff(cuts)):
-        at, own = order[cuts[k] : cuts[k + 1]], slice(k * MEMBERS, (k + 1) * MEMBERS)
-        inner = h[at] @ w["w"][own].T + w["wb"][own]
-        top = inner.max(axis=1)
-        out[at] += inner[np.arange(len(at)), word[at] - k * MEMBERS] - top - np.log(np.exp(inner - top[:, None]).sum(axis=1))
+    order, kind, classes = by_class(word)
+    h, word, at = h.take(order, axis=1), word[order], np.arange(len(word))
+    chance = np.empty(len(word), dtype=h.dtype)
+    for a in range(0, len(word), PIECE):
+        logits = w["c"].T @ h[:, a : a + PIECE] + w["cb"][:, None]
+        own = logits[kind[a : a + PIECE], at[: logits.shape[1]]]
+        _, top, total = _exp(logits)
+        chance[a : a + PIECE] = own - top - np.log(total)
+    for k, a, b in classes:
+        members = slice(k * MEMBERS, (k + 1) * MEMBERS)
+        inner = w["w"][members] @ h[:, a:b] + w["wb"][members, None]
+        own = inner[word[a:b] - k * MEMBERS, at[: b - a]]
+        _, top, total = _exp(inner)
+        chance[a:b] += own - top - np.log(total)
+    out = np.empty_like(chance)
+    out[order] = chance
     return out
 
 
@@ -85,43 +104,56 @@ def gradient(w: Weights, words: np.ndarray, h: np.ndarray) -> tuple[Weights, np.
     the given state.
     """
     n, last = len(words), words.shape[1] - 1
-    g, states, kept = {k: np.zeros_like(v) for k, v in w.items()}, [], []
-    inputs = np.maximum(words, 0)
+    g, kept = {k: np.zeros_like(v) for k, v in w.items()}, []
+    inputs = np.maximum(words[:, :last], 0).T
+    weights, states = np.ascontiguousarray(w["x"].T), np.empty((HIDDEN, last + 1, n), dtype=np.float32)
+    states[:, 0] = h
     for t in range(last):
-        before = h
-        h, *more = step(w, w["x"][inputs[:, t]], h)
-        kept.append((before, *more))
-        states.append(h)
-    hs, target = np.concatenate(states), words[:, 1:].T.ravel()
+        h, *more = step(w, weights.take(inputs[t], axis=1), h)
+        kept.append(more)
+        states[:, t + 1] = h
+
+    target = words[:, 1:].T.ravel()
     use = np.flatnonzero(target >= 0)
-    hs, target = hs[use], target[use]
-    kind, rows, share = class_of(target), np.arange(len(use)), np.float32(1 / max(1, len(use)))
-    d = _softmax(hs @ w["c"] + w["cb"])
-    d[rows, kind] -= 1
-    d *= share
-    g["c"], g["cb"], dh = hs.T @ d, d.sum(axis=0), d @ w["c"].T
-    for k in np.unique(kind[kind < HEAD // MEMBERS]):
-        at, own = np.flatnonzero(kind == k), slice(k * MEMBERS, (k + 1) * MEMBERS)
-        d = _softmax(hs[at] @ w["w"][own].T + w["wb"][own])
-        d[np.arange(len(at)), target[at] - k * MEMBERS] -= 1
-        d *= share
-        g["w"][own], g["wb"][own] = d.T @ hs[at], d.sum(axis=0)
-        dh[at] += d @ w["w"][own]
-    outer = np.zeros((last * n, HIDDEN), dtype=np.float32)
-    outer[use] = dh
-    back = np.zeros((n, HIDDEN), dtype=np.float32)
-    dx = np.empty((last, n, 3 * HIDDEN), dtype=np.float32)
+    order, kind, classes = by_class(target[use])
+    use = use[order]
+    target, hs, at = target[use], states[:, 1:].reshape(HIDDEN, -1).take(use, axis=1), np.arange(len(use))
+    share = np.float32(1 / max(1, len(use)))
+    dh = np.empty_like(hs)
+    for a in range(0, len(use), PIECE):
+        part = hs[:, a : a + PIECE]
+        d, _, total = _exp(w["c"].T @ part + w["cb"][:, None])
+        d *= share / total
+        d[kind[a : a + PIECE], at[: d.shape[1]]] -= share
+        g["c"] += part @ d.T
+        g["cb"] += d.sum(axis=1)
+        dh[:, a : a + PIECE] = w["c"] @ d
+    for k, a, b in classes:
+        members = slice(k * MEMBERS, (k + 1) * MEMBERS)
+        d, _, total = _exp(w["w"][members] @ hs[:, a:b] + w["wb"][members, None])
+        d *= share / total
+        d[target[a:b] - k * MEMBERS, at[: b - a]] -= share
+        g["w"][members], g["wb"][members] = d @ hs[:, a:b].T, d.sum(axis=1)
+        dh[:, a:b] += w["w"][members].T @ d
+    outer = np.zeros((HIDDEN, last * n), dtype=np.float32)
+    outer[:, use] = dh
+
+    back, outer = np.zeros((HIDDEN, n), dtype=np.float32), outer.reshape(HIDDEN, last, n)
+    dx, du = (np.empty((3 * HIDDEN, last, n), dtype=np.float32) for _ in range(2))
     for t in reversed(range(last)):
-        before, z, r, new, un = kept[t]
-        back = back + outer[t * n : (t + 1) * n]
+        z, r, new, un = kept[t]
+        back += outer[:, t]
         dnew = back * (1 - z) * (1 - new * new)
-        dz = back * (before - new) * z * (1 - z)
-        dr = dnew * un * r * (1 - r)
-        dx[t] = np.concatenate([dz, dr, dnew], axis=1)
-        du = np.concatenate([dz, dr, dnew * r], axis=1)
-        g["u"] += before.T @ du
-        back = back * z + du @ w["u"].T
-    np.add.at(g["x"], inputs[:, :last].T.ravel(), dx.reshape(-1, 3 * HIDDEN))
+        dx[:HIDDEN, t] = back * (states[:, t] - new) * z * (1 - z)
+        dx[HIDDEN : 2 * HIDDEN, t] = dnew * un * r * (1 - r)
+        dx[2 * HIDDEN :, t] = dnew
+        du[: 2 * HIDDEN, t] = dx[: 2 * HIDDEN, t]
+        du[2 * HIDDEN :, t] = dnew * r
+        back = back * z + w["u"] @ du[:, t]
+    g["u"] = states[:, :last].reshape(HIDDEN, -1) @ du.reshape(3 * HIDDEN, -1).T
+    order = np.argsort(inputs.ravel().astype(np.int16), kind="stable")
+    symbols, first = np.unique(inputs.ravel()[order], return_index=True)
+    g["x"][symbols] = np.add.reduceat(dx.reshape(3 * HIDDEN, -1).take(order, axis=1), first, axis=1).T
     return g, h
 
 
@@ -139,25 +171,25 @@ class Trainer:
         words[:, 0] = START
         for row, text in zip(words, texts, strict=True):
             row[1 : len(text) + 1] = text
-        h = np.zeros((len(texts), HIDDEN), dtype=np.float32)
+        h = np.zeros((HIDDEN, len(texts)), dtype=np.float32)
         for at in range(0, longest, WINDOW):
             part = words[:, at : at + WINDOW + 1]
             on = part[:, 1] >= 0
-            g, h[on] = gradient(self.w, part[on], h[on])
+            g, h[:, on] = gradient(self.w, part[on], h[:, on])
             self._move(g)
 
-    def learn_whole(self, texts: Iterator[np.ndarray], together: int = 64) -> int:
+    def learn_whole(self, texts: Iterator[np.ndarray], together: int = 256) -> int:
         """One pass over every word of ``texts``, in order; returns how many there were.
 
         The next text takes the place of one that ends, so long texts do not run alone.
         """
-        running, h, n = [], np.zeros((0, HIDDEN), dtype=np.float32), 0
+        running, h, n = [], np.zeros((HIDDEN, 0), dtype=np.float32), 0
         while True:
             new = [np.append(START, text) for text in islice(texts, together - len(running))]
             running += new
             if not running:
                 return n
-            h = np.concatenate([h, np.zeros((len(new), HIDDEN), dtype=np.float32)])
+            h = np.concatenate([h, np.zeros((HIDDEN, len(new)), dtype=np.float32)], axis=1)
             words = np.full((len(running), WINDOW + 1), -1)
             for row, text in zip(words, running, strict=True):
                 row[: len(text)] = text[: WINDOW + 1]
@@ -165,7 +197,7 @@ class Trainer:
             g, h = gradient(self.w, words, h)
             self._move(g)
             on = [len(text) > WINDOW + 1 for text in running]
-            running, h = [text[WINDOW:] for text, more in zip(running, on, strict=True) if more], h[on]
+            running, h = [text[WINDOW:] for text, more in zip(running, on, strict=True) if more], h[:, on]
 
     def _move(self, g: Weights) -> None:
         self.steps += 1
@@ -185,17 +217,18 @@ def score(w: Weights, words: np.ndarray, first: np.ndarray) -> np.ndarray:
     order = np.argsort(-sizes, kind="stable")
     start, sizes = first[:-1][order], sizes[order]
     out = np.zeros(len(words))
-    h, previous = np.zeros((len(sizes), HIDDEN), dtype=np.float32), np.full(len(sizes), START)
+    weights = np.ascontiguousarray(w["x"].T)
+    h, previous = np.zeros((HIDDEN, len(sizes)), dtype=np.float32), np.full(len(sizes), START)
     for t0 in range(0, int(sizes.max(initial=0)), WINDOW):
         states, places = [], []
         for t in range(t0, t0 + WINDOW):
             n = int(np.searchsorted(-sizes, -t, side="left"))  # texts longer than t
             if not n:
                 break
-            h = step(w, w["x"][previous[:n]], h[:n])[0]
+            h = step(w, weights.take(previous[:n], axis=1), h[:, :n])[0]
             states.append(h)
             places.append(start[:n] + t)
             previous = words[places[-1]]
         at = np.concatenate(places)
-        out[at] = log_chance(w, np.concatenate(states), words[at])
+        out[at] = log_chance(w, np.concatenate(states, axis=1), words[at])
     return out

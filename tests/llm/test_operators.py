@@ -208,7 +208,7 @@ def test_training_reads_whole_texts_in_order(monkeypatch):
     seen = []
 
     def gradient(w, words, state):
-        seen.extend((int(row[1]), int(h[0]), row[row >= 0][1:].tolist()) for row, h in zip(words, state, strict=True))
+        seen.extend((int(row[1]), int(h[0]), row[row >= 0][1:].tolist()) for row, h in zip(words, state.T, strict=True))
         return {k: np.zeros_like(v) for k, v in w.items()}, state + 1
 
     monkeypatch.setattr(recurrent_lm, "gradient", gradient)
@@ -221,12 +221,12 @@ def test_training_reads_whole_texts_in_order(monkeypatch):
 def test_gradient_matches_differences():
     w = {k: v.astype(float) for k, v in recurrent_lm.new_weights(3).items()}
     words = np.random.default_rng(0).integers(0, recurrent_lm.START, (4, 6))
-    state = np.zeros((4, recurrent_lm.HIDDEN))
+    state = np.zeros((recurrent_lm.HIDDEN, 4))
 
     def loss(w):
         h, out = state, []
         for t in range(5):
-            h = recurrent_lm.step(w, w["x"][words[:, t]], h)[0]
+            h = recurrent_lm.step(w, w["x"][words[:, t]].T, h)[0]
             out.append(-recurrent_lm.log_chance(w, h, words[:, t + 1]))
         return np.mean(out)
 
