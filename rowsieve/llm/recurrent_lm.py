@@ -211,24 +211,25 @@ class Trainer:
 def score(w: Weights, words: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Natural log probability of every word of texts that begin at ``first`` (with the end at last).
 
-    All texts advance together, window by window; each keeps its state to its end.
+    All texts advance together; each keeps its state to its end. Words are looked up
+    many at a time, also where only a few long texts are left.
     """
     sizes = np.diff(first)
     order = np.argsort(-sizes, kind="stable")
     start, sizes = first[:-1][order], sizes[order]
-    out = np.zeros(len(words))
+    out, longest = np.zeros(len(words)), int(sizes.max(initial=0))
+    running = np.searchsorted(-sizes, -np.arange(longest), side="left")  # texts longer than each place
     weights = np.ascontiguousarray(w["x"].T)
     h, previous = np.zeros((HIDDEN, len(sizes)), dtype=np.float32), np.full(len(sizes), START)
-    for t0 in range(0, int(sizes.max(initial=0)), WINDOW):
-        states, places = [], []
-        for t in range(t0, t0 + WINDOW):
-            n = int(np.searchsorted(-sizes, -t, side="left"))  # texts longer than t
-            if not n:
-                break
-            h = step(w, weights.take(previous[:n], axis=1), h[:, :n])[0]
-            states.append(h)
-            places.append(start[:n] + t)
-            previous = words[places[-1]]
-        at = np.concatenate(places)
-        out[at] = log_chance(w, np.concatenate(states, axis=1), words[at])
+    states, places, held = [], [], 0
+    for t, n in enumerate(running):
+        h = step(w, weights.take(previous[:n], axis=1), h[:, :n])[0]
+        states.append(h)
+        places.append(start[:n] + t)
+        previous = words[places[-1]]
+        held += n
+        if held >= 4 * PIECE or t == longest - 1:
+            at = np.concatenate(places)
+            out[at] = log_chance(w, np.concatenate(states, axis=1), words[at])
+            states, places, held = [], [], 0
     return out
