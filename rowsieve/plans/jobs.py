@@ -33,7 +33,7 @@ from rowsieve.plans.entities import (
     type_orders,
 )
 from rowsieve.schemas import CUSTOMER_COLUMNS
-from rowsieve.session import configure, ensure_checkpoint_dir
+from rowsieve.session import configure, store_once
 from rowsieve.settings import DEFAULT_SETTINGS, EtlSettings
 from rowsieve.sources.landing import preview, read_landing, scan_customers, scan_order_items, scan_order_lines
 
@@ -48,37 +48,39 @@ def run_instant() -> datetime:
 class CleanSet:
     """The tagged entities of one landing folder, each computed once.
 
-    An entity is tagged on first use, parents first, and checkpointed into the
-    cluster's checkpoint folder, so a report that needs, say, both orders and
-    items does not re-run the customer and order cleaning for each of them.
+    An entity is tagged on first use, parents first, and stored in the cluster's
+    checkpoint folder, so a report that needs, say, both orders and items does not
+    re-run the customer and order cleaning for each of them. The raw text, most of a
+    row, is left out there: only lists of rejected rows show it, and they are made
+    in a pass of their own.
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, settings: EtlSettings = DEFAULT_SETTINGS):
         configure(spark)
-        ensure_checkpoint_dir(spark)
         self.landing = read_landing(spark, landing_dir)
         self.settings = settings
         self.ingested_at = run_instant()
         self._tagged: dict[str, DataFrame] = {}
         self._typed: dict[str, DataFrame] = {}
 
+    def with_text(self, entity: str) -> DataFrame:
+        """The tagged rows with their raw text, not stored."""
+        if entity == "customers":
+            return tag_customers(scan_customers(self.landing.customers), self.settings)
+        if entity == "orders":
+            return tag_orders(scan_order_lines(self.landing.order_lines), self.clean("customers"), self.settings)
+        return tag_order_items(scan_order_items(self.landing.order_items), self.clean("orders"))
+
     def tagged(self, entity: str) -> DataFrame:
+        """The tagged rows without their raw text, stored."""
         if entity not in self._tagged:
-            if entity == "customers":
-                frame = tag_customers(scan_customers(self.landing.customers), self.settings)
-            elif entity == "orders":
-                frame = tag_orders(scan_order_lines(self.landing.order_lines), self.clean("customers"), self.settings)
-            else:
-                frame = tag_order_items(scan_order_items(self.landing.order_items), self.clean("orders"))
-            self._tagged[entity] = frame.checkpoint(eager=True)
+            self._tagged[entity] = store_once(self.with_text(entity).drop("raw"), f"tagged-{entity}")
         return self._tagged[entity]
 
     def typed(self, entity: str) -> DataFrame:
         """Typed rows without any rule, materialized once. A filter on a typed
         column would otherwise be pushed below the typing projections, which
         repeats the parsing for the filter."""
-        if entity in self._tagged:
-            return self._tagged[entity]
         if entity not in self._typed:
             if entity == "orders":
                 frame = type_orders(scan_order_lines(self.landing.order_lines), self.settings)
@@ -86,14 +88,18 @@ class CleanSet:
                 frame = type_order_items(scan_order_items(self.landing.order_items))
             else:
                 raise ValueError(f"no typed frame for {entity}")
-            self._typed[entity] = frame.checkpoint(eager=True)
+            self._typed[entity] = store_once(frame.drop("raw"), f"typed-{entity}")
         return self._typed[entity]
 
     def clean(self, entity: str) -> DataFrame:
         return clean_rows(self.tagged(entity), CLEAN_DEFS[entity])
 
     def quarantine(self, entity: str) -> DataFrame:
-        return quarantine_rows(self.tagged(entity), SOURCE_COLUMNS[entity], self.ingested_at)
+        return quarantine_rows(self.with_text(entity), SOURCE_COLUMNS[entity], self.ingested_at)
+
+    def rejects(self, entity: str) -> DataFrame:
+        """The quarantine rows without their raw text."""
+        return quarantine_rows(self.tagged(entity), (), self.ingested_at)
 
 
 def tagged(spark: SparkSession, landing_dir: str, settings: EtlSettings = DEFAULT_SETTINGS) -> CleanSet:
@@ -107,7 +113,7 @@ def _clean(spark, landing_dir) -> dict[str, DataFrame]:
 
 def _both(spark, landing_dir):
     t = CleanSet(spark, landing_dir)
-    return _LazyDict(t.clean), _LazyDict(t.quarantine)
+    return _LazyDict(t.clean), _LazyDict(t.rejects)
 
 
 class _LazyDict(dict):
@@ -300,8 +306,8 @@ def row_funnel(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def rejected_values(spark: SparkSession, landing_dir: str) -> DataFrame:
-    _, q = _both(spark, landing_dir)
-    return analytics.rejected_values(q["customers"], q["orders"])
+    t = tagged(spark, landing_dir)
+    return analytics.rejected_values(*[store_once(t.quarantine(e), f"rejected-{e}") for e in ("customers", "orders")])
 
 
 def revenue_by_country(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -381,7 +387,9 @@ def _all_tagged(spark: SparkSession, landing_dir: str) -> Tagged:
 
 
 def recover_duplicate_customer_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return recovery.recover_orders(_all_tagged(spark, landing_dir)).orders
+    t = tagged(spark, landing_dir)
+    # The amount of a rejected order is read from its raw text.
+    return recovery.recover_orders(Tagged(t.tagged("customers"), t.with_text("orders"), t.tagged("order_items"))).orders
 
 
 def key_bitmaps(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rowsieve.functions import exact_mean
 from rowsieve.operators.ranking import global_ranks
 from rowsieve.schemas import ALLOWED_STATUSES
+from rowsieve.session import store_once
 
 REVENUE = "decimal(22,2)"
 
@@ -131,11 +132,11 @@ def sku_ranks(items: DataFrame, materialize: bool = False) -> DataFrame:
     """Every product group with its revenue rank and units rank over all groups.
 
     Each rank reads the per-group statistics twice (histogram and join back);
-    with ``materialize`` the statistics, one row per group, are checkpointed
+    with ``materialize`` the statistics, one row per group, are stored
     first so the item table is aggregated only once."""
     stats = sku_stats(items)
     if materialize:
-        stats = stats.checkpoint(eager=True)
+        stats = store_once(stats, "sku-stats")
     ranked = global_ranks(stats, {"revenue": "revenue_rank", "units_sold": "units_rank"}, value_type="decimal(38,2)")
     return ranked.select("sku", "category", "revenue", "units_sold", "order_count", "revenue_rank", "units_rank")
 

@@ -26,3 +26,10 @@ def test_customer_dedup_uses_no_window(spark, sf001):
 
 def test_sku_ranks_use_no_rank_window(spark, sf001):
     assert "rank(" not in plan(jobs.sku_ranks(spark, sf001))
+
+
+@pytest.mark.parametrize("entity", ["customers", "orders", "order_items"])
+def test_stored_rows_leave_out_their_raw_text(spark, sf001, entity):
+    found = jobs.CleanSet(spark, sf001)
+    assert "raw" not in found.tagged(entity).columns
+    assert found.rejects(entity).count() == found.quarantine(entity).count()
