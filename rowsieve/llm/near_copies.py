@@ -2,8 +2,9 @@
 
 Each tree orders all texts by eight of their signature's values. Texts that share
 a prefix in some tree are candidates; it is as long as it can be while two texts
-that are just alike enough still meet with the chance asked for. Candidates are then
-compared exactly.
+that are just alike enough still meet with the chance asked for. Each is first held
+against the least of those that share its prefix, and those that are not close to
+it against each other. Candidates are then compared exactly.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,6 +25,8 @@ from rowsieve.llm.staging import id_and_text, stage
 TREES, DEPTH = 24, 8
 PORTION = 200_000  # texts whose prefixes share a bucket
 TOGETHER = 1000  # texts compared with each other in one task
+SLACK = 0.2  # how much less alike than asked for candidates may seem by their signatures
+CLOSE = 0.9  # whatever is linked to a text this close to another seems alike enough to that one too
 FACTORS = np.random.default_rng(77).integers(1, 2**31, (TREES * DEPTH, 2), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -78,7 +81,7 @@ def prefix_depth(alike: float, recall: float) -> int:
 
 
 def _candidates(blocks: DataFrame, depth: int, buckets: int) -> DataFrame:
-    """(a, b): a text and the first one with which it shares a prefix of ``depth`` values in some tree."""
+    """(a, b, keys): a text, the first one with which it shares a prefix of ``depth`` values in some tree, and those prefixes."""
 
     def asked(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, Question, np.ndarray]]:
         for i in range(batch.num_rows):
@@ -91,11 +94,11 @@ def _candidates(blocks: DataFrame, depth: int, buckets: int) -> DataFrame:
             q = Question(key, mix(key + np.uint64(1)), buckets)
             first = np.full(len(q.keys), np.iinfo(np.int64).max)
             np.minimum.at(first, q.where, np.repeat(ids, TREES))
-            yield i, ids, q, first
+            yield i, ids, q, first, key
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, _, q, first in asked(batch):
+            for i, _, q, first, _ in asked(batch):
                 yield q.rows(batch["block"][i].as_py(), lambda a, b, f=first: f[a:b].tobytes())
 
     def least(rows: pa.Table, keys: np.ndarray) -> np.ndarray:
@@ -108,14 +111,53 @@ def _candidates(blocks: DataFrame, depth: int, buckets: int) -> DataFrame:
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, ids, q, _ in asked(batch):
+            for i, ids, q, _, key in asked(batch):
                 first = q.answered(answers_of(batch, i), np.int64)[q.where].reshape(-1, TREES)
-                first.sort(axis=1)
-                new = first != ids[:, None]
+                order = np.argsort(first, axis=1)
+                first, key = (np.take_along_axis(x, order, axis=1) for x in (first, key.reshape(-1, TREES)))
+                other = first != ids[:, None]
+                new = other.copy()
                 new[:, 1:] &= first[:, 1:] != first[:, :-1]
-                yield pa.RecordBatch.from_pydict({"a": np.repeat(ids, new.sum(axis=1)), "b": first[new]})
+                start = np.append(np.flatnonzero(new[other]), other.sum()).astype(np.int32)
+                keys = pa.ListArray.from_arrays(start, key[other].view(np.int64))
+                yield pa.RecordBatch.from_pydict({"a": np.repeat(ids, new.sum(axis=1)), "b": first[new], "keys": keys})
 
-    return with_answers(blocks, answer(blocks.mapInArrow(ask, ASK_SCHEMA), least)).mapInArrow(pairs, "a long, b long")
+    return with_answers(blocks, answer(blocks.mapInArrow(ask, ASK_SCHEMA), least)).mapInArrow(pairs, "a long, b long, keys array<long>")
+
+
+def _in_parts(members: DataFrame, group: str) -> DataFrame:
+    """Deal the rows (group, id, ...) out for comparison within each group: (left, right) is a pair of parts, and a task of its own."""
+    sizes = stage(members.groupBy(group).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(group, F.ceil(F.col("n") / TOGETHER).alias("parts")), "groups")
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    dealt = members.join(sizes, group).withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return dealt.select(*members.columns, "part", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"))
+
+
+def _roots(linked: np.ndarray) -> np.ndarray:
+    """The least index that each one reaches through links."""
+    root = np.arange(len(linked))
+    while True:
+        low = np.minimum(root, np.where(linked, root, len(root)).min(axis=1, initial=len(root)))
+        low = low[low]
+        if (low == root).all():
+            return root
+        root = low
+
+
+def _meet(alike: float) -> Callable:
+    """(a, b): texts tied by signatures whose share of equal values is ``alike`` or more."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        ids = rows["id"].to_numpy()
+        values = np.frombuffer(b"".join(rows["signature"].to_pylist()), dtype=np.uint16).reshape(len(ids), -1).T
+        same = np.zeros((len(ids), len(ids)), dtype=np.uint8)
+        for v in values:
+            same += v[:, None] == v
+        root = _roots(same >= alike * len(values))
+        tied = root != np.arange(len(ids))
+        return pa.table({"a": ids[tied], "b": ids[root[tied]]})
+
+    return run
 
 
 @F.pandas_udf(DoubleType())
@@ -152,14 +194,7 @@ def _compare(words: int, alike: float) -> Callable:
         np.fill_diagonal(linked, False)
         if rows["left"][0].as_py() != rows["right"][0].as_py():
             linked &= part[:, None] != part
-        root = np.arange(len(ids))
-        while True:  # the least index reached through links
-            low = np.minimum(root, np.where(linked, root, len(ids)).min(axis=1))
-            low = low[low]
-            if (low == root).all():
-                break
-            root = low
-        return pa.table({"id": ids, "links": linked.sum(axis=1), "root": ids[root]})
+        return pa.table({"id": ids, "links": linked.sum(axis=1), "root": ids[_roots(linked)]})
 
     return run
 
@@ -184,13 +219,11 @@ def find_near_copies(docs: DataFrame, words: int = 5, alike: float = 0.8, recall
     buckets = 1 + texts.count() // PORTION
     one, two = (texts.select(F.col("id").alias(k), F.col("signature").alias(f"of_{k}")) for k in "ab")
     pairs = _candidates(blocks, prefix_depth(alike, recall), buckets).join(one, "a").join(two, "b")
-    near = stage(pairs.select("a", "b", _alike("of_a", "of_b").alias("alike")).where(F.col("alike") >= alike - 0.2), "near")
-    groups = components(near)
-    sizes = stage(groups.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / TOGETHER).alias("parts")), "groups")
-    # A large group is compared part by part: each pair of parts is a task of its own.
-    part = F.pmod(F.xxhash64("id"), F.col("parts"))
-    members = groups.join(sizes, "root").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    members = members.select("id", "root", "part", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"))
+    pairs = stage(pairs.select("a", "b", "keys", _alike("of_a", "of_b").alias("alike")), "pairs")
+    apart = _in_parts(pairs.where(F.col("alike") < CLOSE).select(F.explode("keys").alias("key"), F.col("a").alias("id")), "key")
+    met = apart.join(texts.select("id", "signature"), "id").groupBy("key", "left", "right").applyInArrow(_meet(alike - SLACK), "a long, b long")
+    groups = components(pairs.where(F.col("alike") >= alike - SLACK).select("a", "b").unionByName(met))
+    members = _in_parts(groups, "root")
     compared = members.join(source.withColumnRenamed("doc_id", "id"), "id").groupBy("root", "left", "right").applyInArrow(_compare(words, alike), "id long, links long, root long")
     compared = stage(compared, "compared")
     links = compared.groupBy("id").agg(F.sum("links").alias("n_links"))

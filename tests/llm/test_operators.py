@@ -136,6 +136,15 @@ def test_near_copies_at_the_threshold_are_found_beside_closer_ones(spark):
     assert found.where("doc_id < 1000 and n_links = 0").count() == 0
 
 
+def test_near_copies_meet_behind_texts_that_are_like_neither(spark):
+    # Made-up texts: 1500 that share some 40% of their words with the last two, which share 90% with each other.
+    common, rng = np.array([f"c{n}" for n in range(150)]), np.random.default_rng(4)
+    rows = [(i, " ".join([*rng.choice(common, 80, replace=False), *(f"w{i}x{n}" for n in range(30))])) for i in range(1500)]
+    rows += [(2000 + i, " ".join([*common, *(f"end{i}x{n}" for n in range(8))])) for i in (0, 1)]
+    found = {r.doc_id: (r.class_id, r.n_links) for r in find_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), words=1).collect()}
+    assert found == {**{i: (i, 0) for i in range(1500)}, 2000: (2000, 1), 2001: (2000, 1)}
+
+
 @pytest.mark.parametrize(("length", "wide"), [(200, 10_000), (40, 10_000), (40, 0)])
 def test_repeated_strings(docs, texts, length, wide):
     count = collections.Counter(t[i : i + length] for t in map(str.encode, texts.values()) for i in range(len(t) - length + 1))
