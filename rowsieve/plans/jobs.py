@@ -52,7 +52,9 @@ class CleanSet:
     checkpoint folder, so a report that needs, say, both orders and items does not
     re-run the customer and order cleaning for each of them. The raw text, most of a
     row, is left out there: only lists of rejected rows show it, and they are made
-    in a pass of their own.
+    in a pass of their own. Order items, by far the most rows, are not stored: no other
+    entity is checked against them, and a report that reads them once then moves
+    only the columns it needs when items meet their orders.
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, settings: EtlSettings = DEFAULT_SETTINGS):
@@ -72,9 +74,10 @@ class CleanSet:
         return tag_order_items(scan_order_items(self.landing.order_items), self.clean("orders"))
 
     def tagged(self, entity: str) -> DataFrame:
-        """The tagged rows without their raw text, stored."""
+        """The tagged rows without their raw text, stored unless they are items."""
         if entity not in self._tagged:
-            self._tagged[entity] = store_once(self.with_text(entity).drop("raw"), f"tagged-{entity}")
+            rows = self.with_text(entity).drop("raw")
+            self._tagged[entity] = rows if entity == "order_items" else store_once(rows, f"tagged-{entity}")
         return self._tagged[entity]
 
     def typed(self, entity: str) -> DataFrame:
@@ -116,6 +119,15 @@ def _both(spark, landing_dir):
     return _LazyDict(t.clean), _LazyDict(t.rejects)
 
 
+def _both_to_count(spark, landing_dir):
+    """``_both`` for reports that only count items: of these, just the reasons are kept, for both counts."""
+    t = CleanSet(spark, landing_dir)
+    clean, rejects = _LazyDict(t.clean), _LazyDict(t.rejects)
+    reasons = store_once(t.tagged("order_items").select(REASON), "item-reasons")
+    clean["order_items"], rejects["order_items"] = reasons.where(F.col(REASON).isNull()), reasons.where(F.col(REASON).isNotNull())
+    return clean, rejects
+
+
 class _LazyDict(dict):
     """A mapping from entity name to a frame built on first access."""
 
@@ -301,7 +313,7 @@ def audit_type_domain(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def row_funnel(spark: SparkSession, landing_dir: str) -> DataFrame:
-    clean, q = _both(spark, landing_dir)
+    clean, q = _both_to_count(spark, landing_dir)
     return analytics.row_funnel(clean, q)
 
 
@@ -356,7 +368,7 @@ def load_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def dashboard_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
-    clean, q = _both(spark, landing_dir)
+    clean, q = _both_to_count(spark, landing_dir)
     return analytics.dashboard_totals(clean, q)
 
 

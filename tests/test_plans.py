@@ -33,3 +33,9 @@ def test_stored_rows_leave_out_their_raw_text(spark, sf001, entity):
     found = jobs.CleanSet(spark, sf001)
     assert "raw" not in found.tagged(entity).columns
     assert found.rejects(entity).count() == found.quarantine(entity).count()
+
+
+@pytest.mark.parametrize("job", [jobs.audit_check, jobs.quarantine_breakdown, jobs.sku_category_conflicts])
+def test_reports_read_only_the_item_columns_they_need(spark, sf001, job):
+    scans = [line for line in plan(job(spark, sf001)).splitlines() if "FileScan" in line and "raw_order_items" in line]
+    assert scans and all("line_no" not in line for line in scans)
