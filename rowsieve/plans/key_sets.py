@@ -7,9 +7,10 @@ what two of them have in common shows without reading a published row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowsieve.operators.keys import holds
 from rowsieve.plans.analytics import delivery_day
 from rowsieve.plans.entities import REASON, Tagged
 from rowsieve.session import store_once
@@ -26,13 +27,6 @@ def merged(sets: DataFrame) -> DataFrame:
     return sets.groupBy("bucket").agg(F.bitmap_or_agg("ids").alias("ids"))
 
 
-def holds(ids: Column, key: Column) -> Column:
-    """Whether the bitmap of ``key``'s bucket has it; false for a null bitmap."""
-    bit = F.bitmap_bit_position(key)
-    byte = F.conv(F.hex(F.substring(ids, (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    return F.coalesce(F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1, F.lit(False))
-
-
 def monthly_appends(tagged: Tagged) -> DataFrame:
     """Each delivery month as an append after all earlier ones.
 
