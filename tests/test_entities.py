@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from rowsieve.plans.entities import clean_rows, quarantine_rows, tag_customers, tag_order_items, tag_orders
+from rowsieve.plans.entities import clean_rows, quarantine_rows, tag_customers, tag_order_items, tag_orders, text_where
 from rowsieve.schemas import CUSTOMERS, ORDER_COLUMNS, ORDER_ITEMS, ORDERS
 from rowsieve.settings import EtlSettings
 from rowsieve.sources.landing import scan_customers, scan_order_items, scan_order_lines
@@ -141,3 +141,9 @@ def test_item_rules_and_types(spark):
     }
     row = clean_rows(tagged, ORDER_ITEMS).first()
     assert (row.order_id, row.quantity, row.unit_price, row.category) == (7001, 1, Decimal("0.12"), None)
+
+
+def test_raw_text_is_kept_for_rejected_rows_only(spark):
+    rows = spark.createDataFrame([("a", None), ("b", "invalid_status")], "status string, quarantine_reason string")
+    tagged = rows.withColumn("raw", F.struct("status"))
+    assert [(r.status, r.raw and r.raw.status) for r in text_where(tagged).collect()] == [("a", None), ("b", "b")]
