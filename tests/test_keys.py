@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rowsieve.operators import flag_parent_match
 from rowsieve.operators.keys import MOST_BITMAPS
+from rowsieve.session import store_once
 
 KEYS = [0, 1, -1, 7, 8, 32767, 32768, 32769, -32768, 2**31, -(2**63), 2**63 - 1]
 
@@ -31,3 +32,23 @@ def test_child_rows_stay_where_they_are(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "hashpartitioning" not in plan
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plan of each frame that is stored on the way, by its name."""
+    plans = {}
+
+    def spy(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return store_once(df, name)
+
+    monkeypatch.setattr("rowsieve.operators.keys.store_once", spy)
+    return plans
+
+
+def test_parent_keys_are_not_dealt_out(spark, stored_plans):
+    parent = spark.range(0, 900, 3).toDF("key")
+    flagged = flag_parent_match(spark.range(1000), F.col("id"), parent.union(parent), "key", "found")
+    assert flagged.where("found").count() == 300
+    assert "Exchange" not in stored_plans["keys"]
