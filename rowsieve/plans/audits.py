@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowsieve.operators import flag_parent_match
 from rowsieve.schemas import ALLOWED_STATUSES, CLEAN_TABLES, CUSTOMERS, ORDER_ITEMS, ORDERS
 
 
@@ -89,16 +90,12 @@ FOREIGN_KEYS = (
 
 def audit_foreign_key(tables: dict[str, DataFrame]) -> DataFrame:
     """Per child table, each non-null key value without a parent row and how many
-    child rows hold it. The child side is aggregated per key before the
-    anti-join, so each key is checked once."""
+    child rows hold it. Only rows without a parent are grouped by their key."""
     parts = []
     for child, ccol, parent, pcol in FOREIGN_KEYS:
-        per_key = (
-            tables[child].where(F.col(ccol).isNotNull()).groupBy(F.col(ccol).alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("row_count"))
-        )
-        parents = tables[parent].select(F.col(pcol).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-        orphans = per_key.join(parents, F.col("key_value") == F.col("_pk"), "left_anti")
+        keys = tables[child].where(F.col(ccol).isNotNull()).select(F.col(ccol).alias("key_value"))
+        known = flag_parent_match(keys, F.col("key_value"), tables[parent], pcol, "_known")
+        orphans = known.where(~F.col("_known")).groupBy("key_value").agg(F.count(F.lit(1)).alias("row_count"))
         parts.append(
             orphans.select(F.lit(child).alias("table_name"), F.col("key_value").cast("bigint"), "row_count")
         )

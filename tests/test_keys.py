@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rowsieve.operators import flag_parent_match
 from rowsieve.operators.keys import MOST_BITMAPS
+from rowsieve.plans.audits import audit_foreign_key
 from rowsieve.session import store_once
 
 KEYS = [0, 1, -1, 7, 8, 32767, 32768, 32769, -32768, 2**31, -(2**63), 2**63 - 1]
@@ -52,3 +53,14 @@ def test_parent_keys_are_not_dealt_out(spark, stored_plans):
     flagged = flag_parent_match(spark.range(1000), F.col("id"), parent.union(parent), "key", "found")
     assert flagged.where("found").count() == 300
     assert "Exchange" not in stored_plans["keys"]
+
+
+def test_only_rows_without_a_parent_are_grouped(spark):
+    tables = {
+        "customers": spark.createDataFrame([(1,), (1,), (2,), (None,)], "customer_id int"),
+        "orders": spark.createDataFrame([(10, 1), (11, 3), (12, 3), (13, None), (None, 2)], "order_id bigint, customer_id int"),
+        "order_items": spark.createDataFrame([(10,), (10,), (99,), (None,)], "order_id bigint"),
+    }
+    found = audit_foreign_key(tables)
+    assert sorted(map(tuple, found.collect())) == [("order_items", 99, 1), ("orders", 3, 2)]
+    assert "LeftAnti" not in found._jdf.queryExecution().optimizedPlan().toString()
