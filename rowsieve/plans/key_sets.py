@@ -37,7 +37,7 @@ def monthly_appends(tagged: Tagged) -> DataFrame:
     month = F.trunc(delivery_day(), "month").alias("delivery_month")
     orders, items = (df.where(F.col(REASON).isNull() & F.col("order_id").isNotNull()).select(month, "order_id").where("delivery_month IS NOT NULL") for df in (tagged.orders, tagged.order_items))
     sets = store_once(key_sets(orders, "order_id", "delivery_month"), "key-sets")
-    items = store_once(items.groupBy("delivery_month", "order_id").agg(F.count(F.lit(1)).alias("n")), "item-keys")
+    items = items.groupBy("delivery_month", "order_id").agg(F.count(F.lit(1)).alias("n"))
 
     # A bucket's set so far, from each month that adds to it until the next one does.
     so_far = Window.partitionBy("bucket").orderBy("delivery_month")

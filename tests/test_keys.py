@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from rowsieve.operators import flag_parent_match
 from rowsieve.operators.keys import MOST_BITMAPS
 from rowsieve.plans.audits import audit_foreign_key
+from rowsieve.plans.entities import Tagged
+from rowsieve.plans.key_sets import monthly_appends
 from rowsieve.session import store_once
 
 KEYS = [0, 1, -1, 7, 8, 32767, 32768, 32769, -32768, 2**31, -(2**63), 2**63 - 1]
@@ -44,7 +46,8 @@ def stored_plans(monkeypatch):
         plans[name] = df._jdf.queryExecution().executedPlan().toString()
         return store_once(df, name)
 
-    monkeypatch.setattr("rowsieve.operators.keys.store_once", spy)
+    for module in ("rowsieve.operators.keys", "rowsieve.plans.key_sets"):
+        monkeypatch.setattr(f"{module}.store_once", spy)
     return plans
 
 
@@ -64,3 +67,12 @@ def test_only_rows_without_a_parent_are_grouped(spark):
     found = audit_foreign_key(tables)
     assert sorted(map(tuple, found.collect())) == [("order_items", 99, 1), ("orders", 3, 2)]
     assert "LeftAnti" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_monthly_items_are_not_stored(spark, stored_plans):
+    rows = [("a/2023-01-05/x", None, 1), ("a/2023-02-05/x", None, 1), ("a/2023-02-05/x", None, 40_000), ("a/2023-02-05/x", "bad", 7)]
+    items = [("a/2023-01-05/x", None, 1), ("a/2023-01-05/x", None, 40_000), ("a/2023-01-05/x", None, 40_000), ("a/2023-02-05/x", None, 40_000), ("a/2023-02-05/x", None, 7)]
+    orders, items = (spark.createDataFrame(r, "source_file string, quarantine_reason string, order_id bigint") for r in (rows, items))
+    got = monthly_appends(Tagged(None, orders, items)).collect()
+    assert sorted((str(r.delivery_month), *r[1:]) for r in got) == [("2023-01-01", 1, 0, 1, 2), ("2023-02-01", 2, 1, 2, 1)]
+    assert set(stored_plans) == {"key-sets", "grown-sets"}
